@@ -233,7 +233,7 @@ WITH o AS (
   FROM runs WINDOW w AS (PARTITION BY template_id, requested_by, source_files, sink_files
                          ORDER BY requested_at, run_id)),
 g AS (SELECT *, sum(brk) OVER (PARTITION BY template_id, requested_by, source_files, sink_files
-                               ORDER BY requested_at, run_id ROWS UNBOUNDED PRECEDING) AS gid FROM o)
+                               ORDER BY requested_at, run_id ROWS UNBOUNDED PRECEDING) AS gid FROM o),
 a AS (SELECT arg_min(run_id, (requested_at, run_id)) AS first_run_id, count(*) AS n_runs,
              list(run_id) AS ids
       FROM g GROUP BY template_id, requested_by, source_files, sink_files, gid HAVING count(*) >= 2)

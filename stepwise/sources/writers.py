@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stepwise.sources.readers import EXTENSION_FORMATS, TIMESTAMP_NTZ_FORMAT
 
 # CSV options that survive a round trip with CSV_READ_OPTIONS: a header line,
-# every value quoted (so an empty string is "" and a null is an empty field),
+# a null written as an unquoted empty field and an empty string as "",
 # doubled quotes, white space kept and microsecond timestamps.
 CSV_WRITE_OPTIONS: dict[str, str] = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

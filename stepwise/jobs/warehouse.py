@@ -213,7 +213,7 @@ def embedding_heads(spark: SparkSession, base_dir: str) -> DataFrame:
         {"operation": "Map", "input": "emb", "new_column": "head", "expression": "slice(embedding, 1, 4)", "output": "a"},
         {"operation": "Map", "input": "a", "new_column": "dims", "expression": "size(embedding)", "output": "b"},
         {"operation": "Map", "input": "b", "new_column": "first", "expression": "element_at(embedding, 1)", "output": "c"},
-        {"operation": "Map", "input": "c", "new_column": "tag", "expression": "map_keys(map(concat('l', label), vec_id))[0]", "output": "d"},
+        {"operation": "Map", "input": "c", "new_column": "tag", "expression": "map_keys(map(concat('l', coalesce(CAST(label AS STRING), 'none')), vec_id))[0]", "output": "d"},
         {"operation": "Select", "input": "d", "columns": ["vec_id", "head", "dims", "first", "tag"], "output": "out"},
     ]
     return _run(steps, {"emb": _t(spark, base_dir, "embeddings")}, "out")
@@ -389,7 +389,8 @@ LINEITEM_STATISTICS_SQL = """
 SELECT l_returnflag, count(*) FILTER (WHERE l_quantity > 40) AS n_big, count(*) FILTER (WHERE l_discount > 0.05) AS n_disc,
        quantile_cont(l_quantity, 0.5) AS median_qty, stddev_samp(l_extendedprice) AS sd_price,
        corr(l_quantity, l_extendedprice) AS corr_qty_price,
-       arg_max(l_orderkey, (l_extendedprice, l_orderkey, l_linenumber)) AS top_order,
+       arg_max(l_orderkey, (l_extendedprice IS NOT NULL, coalesce(l_extendedprice, 0), l_orderkey,
+                            l_linenumber IS NOT NULL, coalesce(l_linenumber, 0))) AS top_order,
        list_sort(list_distinct(list(l_linestatus))) AS statuses
 FROM lineitem GROUP BY 1
 """
@@ -423,8 +424,8 @@ WHERE rk <= 3
 def user_event_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Previous event type and running event count per user."""
     steps = [
-        {"operation": "Map", "input": "ev", "new_column": "prev_type", "expression": "lag(event_type) OVER (PARTITION BY user_id ORDER BY ts, event_id)", "output": "a"},
-        {"operation": "Map", "input": "a", "new_column": "n_so_far", "expression": "count(*) OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)", "output": "b"},
+        {"operation": "Map", "input": "ev", "new_column": "prev_type", "expression": "lag(event_type) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props)", "output": "a"},
+        {"operation": "Map", "input": "a", "new_column": "n_so_far", "expression": "count(*) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)", "output": "b"},
         {"operation": "Select", "input": "b", "columns": ["user_id", "event_id", "ts", "prev_type", "n_so_far"], "output": "out"},
     ]
     return _run(steps, {"ev": _t(spark, base_dir, "events")}, "out")
@@ -432,7 +433,8 @@ def user_event_frames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 USER_EVENT_FRAMES_SQL = """
 SELECT user_id, event_id, ts, lag(event_type) OVER w AS prev_type, count(*) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_so_far
-FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id, event_type NULLS FIRST,
+                               value NULLS FIRST, props NULLS FIRST)
 """
 
 
@@ -449,21 +451,29 @@ HOURLY_EVENTS_SQL = "SELECT date_trunc('hour', ts) AS hour, count(*) AS n, count
 
 
 def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """30-minute inactivity sessions per user (session windows in a Map, then a Reduce)."""
+    """30-minute inactivity sessions per user (session windows in a Map, then a Reduce).
+
+    Events without a time belong to no session; they are counted per user in
+    a row whose start is NULL, so no event is lost.
+    """
     steps = [
         {"operation": "Map", "input": "ev", "new_column": "s", "expression": "session_window(ts, '30 minutes')", "output": "a"},
         {"operation": "Reduce", "input": "a", "group_by": ["user_id", "s"], "aggregation": {"n": "count(*)"}, "output": "b"},
         {"operation": "Map", "input": "b", "new_column": "start", "expression": "CAST(s.start AS TIMESTAMP_NTZ)", "output": "c"},
         {"operation": "Select", "input": "c", "columns": ["user_id", "start", "n"], "output": "out"},
     ]
-    return _run(steps, {"ev": _t(spark, base_dir, "events")}, "out")
+    events = _t(spark, base_dir, "events")
+    sessions = _run(steps, {"ev": events.where(F.col("ts").isNotNull())}, "out")
+    untimed = events.where(F.col("ts").isNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return sessions.unionByName(untimed.select("user_id", F.lit(None).cast("timestamp_ntz").alias("start"), "n"))
 
 
 USER_SESSIONS_SQL = """
 WITH o AS (SELECT user_id, ts, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
-           FROM events WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+           FROM events WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
 s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
 SELECT user_id, min(ts) AS start, count(*) AS n FROM s GROUP BY user_id, sid
+UNION ALL SELECT user_id, NULL, count(*) FROM events WHERE ts IS NULL GROUP BY user_id
 """
 
 
@@ -514,7 +524,9 @@ def order_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     detail = spark.read.parquet(f"{out}/open")
     summary = read_source(spark, "csv", f"{out}/by_priority", CSV_READ_OPTIONS, schema="o_orderpriority string, n bigint, total double")
     check = detail.groupBy("o_orderpriority").agg(F.count(F.lit(1)).alias("n_detail"))
-    return summary.join(check, "o_orderpriority")
+    return summary.join(check, summary["o_orderpriority"].eqNullSafe(check["o_orderpriority"])).drop(
+        check["o_orderpriority"]
+    )
 
 
 ORDER_FANOUT_SQL = """
@@ -537,7 +549,7 @@ def order_template_two_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = _t(spark, base_dir, "orders")
     folder = scratch_dir(spark, "order-template")
     write_table(orders.where(F.col("o_orderstatus") == "F"), "parquet", f"{folder}/finished.parquet")
-    write_table(orders.where(F.col("o_orderstatus") != "F"), "parquet", f"{folder}/other.parquet")
+    write_table(orders.where(~F.col("o_orderstatus").eqNullSafe("F")), "parquet", f"{folder}/other.parquet")
     for name in ("finished", "other"):
         pipeline = bind_template(
             ORDER_TEMPLATE,

@@ -127,6 +127,24 @@ def failure_kinds(events: DataFrame) -> DataFrame:
     )
 
 
+ERROR_KINDS_BY_STAGE_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM run_events),
+e AS (SELECT run_id, min(ts) AS error_ts, arg_min(detail, (ts, detail IS NOT NULL, detail)) AS detail
+      FROM d WHERE stage = 'error' GROUP BY run_id),
+b AS (SELECT e.run_id, arg_max(d.stage, (d.ts, d.stage)) AS failed_after
+      FROM e JOIN d ON d.run_id = e.run_id AND d.stage <> 'error' AND d.ts <= e.error_ts GROUP BY e.run_id),
+k AS (SELECT e.*, b.failed_after, regexp_extract(detail, '^([^
+]*)', 1) AS fl FROM e LEFT JOIN b USING (run_id))
+SELECT coalesce(failed_after, 'none') AS failed_after,
+       CASE WHEN detail IS NULL THEN NULL
+            WHEN regexp_matches(detail, '^\[[^\]]*\]') THEN regexp_extract(detail, '^\[([^\]]*)\]', 1)
+            WHEN strpos(fl, ':') > 0 THEN trim(split_part(fl, ':', 1))
+            ELSE trim(fl) END AS kind,
+       count(*) AS n_runs
+FROM k GROUP BY 1, 2
+"""
+
+
 def error_kinds_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run failures by preceding stage and error kind."""
     return failure_kinds(_events(spark, base_dir))

@@ -225,6 +225,26 @@ def quality_report(people: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+UPLOAD_QUALITY_REPORT_SQL = r"""
+WITH p AS (
+  SELECT upload_id, count(*) AS n_rows, count(*) FILTER (WHERE id IS NULL) AS n_null_id,
+         count(*) FILTER (WHERE age IS NULL OR age < 0 OR age > 130) AS n_bad_age,
+         count(*) FILTER (WHERE NOT coalesce(length(email) - length(replace(email, '@', '')) = 1
+                AND strpos(email, '@') > 1 AND strpos(email, '@') < length(email)
+                AND NOT regexp_matches(email, '\s') AND lower(email) <> 'noreply@corp.invalid', false)) AS n_bad_email,
+         count(*) FILTER (WHERE attrs IS NOT NULL AND NOT json_valid(attrs)) AS n_bad_attrs
+  FROM people GROUP BY upload_id),
+r AS (SELECT DISTINCT * FROM people),
+d AS (SELECT upload_id, count(*) AS n_distinct FROM r GROUP BY upload_id),
+i AS (SELECT upload_id, count(*) AS dup_ids FROM (
+        SELECT upload_id, id FROM r WHERE id IS NOT NULL GROUP BY upload_id, id HAVING count(*) > 1) GROUP BY upload_id)
+SELECT u.upload_id, u.path, coalesce(n_rows, 0) AS n_rows, coalesce(n_rows, 0) - coalesce(n_distinct, 0) AS n_repeats,
+       coalesce(n_null_id, 0) AS n_null_id, coalesce(n_bad_age, 0) AS n_bad_age, coalesce(n_bad_email, 0) AS n_bad_email,
+       coalesce(n_bad_attrs, 0) AS n_bad_attrs, coalesce(dup_ids, 0) AS dup_ids
+FROM uploads u LEFT JOIN p USING (upload_id) LEFT JOIN d USING (upload_id) LEFT JOIN i USING (upload_id)
+"""
+
+
 def upload_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality profile of every upload."""
     return quality_report(read_table(spark, base_dir, "people"), read_table(spark, base_dir, "uploads"))

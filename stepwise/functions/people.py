@@ -47,12 +47,16 @@ def clean_text(s: pd.Series) -> pd.Series:
 
     An empty result is NULL.  Composed and decomposed accents, case and
     spacing never change the result, so it can be compared and grouped on.
+    Folding can itself leave a decomposed sequence (``ß`` plus a combining
+    accent folds to ``ss`` plus the accent), so the result is put in NFC once
+    more.
     """
     out = (
         s.str.normalize("NFC")
         .str.replace(r"\s+", " ", regex=True)
         .str.strip()
         .str.casefold()
+        .str.normalize("NFC")
     )
     return out.where(out.str.len() > 0, None)
 

@@ -671,13 +671,21 @@ def frequent_last_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequent_names(_people(spark, base_dir))
 
 
-def sample_records(people: DataFrame, fraction: float = 0.01, seed: int | None = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
-
-    Sampling is per row inside each task, so every upload is sampled at the
-    same rate without grouping or shuffling.
+def sample_records(people: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A ``fraction`` sample of records within every upload (systematic sampling).
+
+    Each upload gets a random offset ``u`` in [0, 1) from a hash of its id and
+    the seed; the record at position ``row_no`` is kept when
+    ``row_no * fraction + u`` crosses an integer.  Every record is kept with
+    probability ``fraction`` (at most once), and an upload of n records with
+    consecutive positions yields floor(n * fraction) or ceil(n * fraction)
+    records, so small uploads are neither skipped nor over-sampled as with
+    independent coin flips.  Rows are filtered where they are read: no
+    shuffle, no sort, and a huge upload costs the same per row as a small one.
     """
-    return people.sample(withReplacement=False, fraction=fraction, seed=seed)
+    u = (F.pmod(F.xxhash64("upload_id", F.lit(seed)), F.lit(1_000_003)) / F.lit(1_000_003.0))
+    x = F.col("row_no") * F.lit(fraction) + u
+    return people.where(F.floor(x) != F.floor(x - F.lit(fraction)))
 
 
 def sample_people_per_upload(spark: SparkSession, base_dir: str) -> DataFrame:

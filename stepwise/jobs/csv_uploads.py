@@ -33,9 +33,18 @@ def load_people_from_csv(
     differs from their header to ``quarantine_path`` (with raw fields); both
     are replaced.  Returns the good records as written.
     """
-    good, bad = person_records(files)
-    good.write.mode("overwrite").parquet(good_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    from pyspark import StorageLevel
+
+    from stepwise.sources.csv_text import record_rows
+
+    # Parse each file once for both outputs.
+    parsed = record_rows(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = person_records(files, parsed)
+        good.write.mode("overwrite").parquet(good_path)
+        bad.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(good_path)
 
 

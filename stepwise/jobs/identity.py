@@ -46,17 +46,21 @@ def connected_components(spark: SparkSession, nodes: DataFrame, membership: Data
         id_label = m.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("nl"))
         new = (
             labels.join(id_label, "id", "left")
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+            .select(
+                "id",
+                F.least("label", F.coalesce("nl", "label")).alias("label"),
+                (F.coalesce("nl", "label") < F.col("label")).alias("moved"),
+            )
             .checkpoint()
         )
-        moved = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") < F.col("old"))
-        labels = new
-        if moved.isEmpty():
+        labels = new.select("id", "label")
+        if new.where("moved").isEmpty():
             return labels
 
 
 def identity_clusters(spark: SparkSession, people: DataFrame) -> DataFrame:
     """Connected components of ids linked by shared email or name/age/city."""
+    checkpoint_root(spark)
     facts = clean_identity(people).checkpoint()
     nodes = facts.select("id").distinct()
     membership = facts.select("id", F.concat(F.lit("e:"), "email_key").alias("key")).unionByName(
@@ -92,16 +96,21 @@ def near_duplicates(people: DataFrame) -> DataFrame:
     checked with a bounded Levenshtein distance.
     """
     name = full_clean(clean_text(F.col("first_name")), clean_text(F.col("last_name")))
+    # Materialized once: both sides of the self-join read it, and the name
+    # cleaning (Python) must not run once per side.
     values = (
         people.where(F.col("id").isNotNull() & F.col("city").isNotNull() & valid_age(F.col("age")))
         .select("id", name.alias("name"), "age", "city")
         .where(F.col("name").isNotNull())
         .distinct()
+        .checkpoint()
     )
     keyed = values.select("id", "name", "age", "city", F.explode(deletion_keys(F.col("name"))).alias("key"))
     a = keyed.select(F.col("id").alias("id_a"), F.col("name").alias("name_a"), "age", "city", "key")
     b = keyed.select(F.col("id").alias("id_b"), F.col("name").alias("name_b"), "age", "city", "key")
-    cand = a.join(b, ["city", "age", "key"]).where(F.col("id_a") < F.col("id_b"))
+    # Both sides are the same large table: a sort-merge join spills if a key
+    # is hot, where a broadcast would copy the whole table to every task.
+    cand = a.hint("merge").join(b, ["city", "age", "key"]).where(F.col("id_a") < F.col("id_b"))
     dist = F.levenshtein("name_a", "name_b", 1)
     return (
         cand.select("id_a", "id_b", dist.alias("distance"))
@@ -113,4 +122,5 @@ def near_duplicates(people: DataFrame) -> DataFrame:
 
 def near_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Id pairs with near-identical cleaned names in the same city and age."""
+    checkpoint_root(spark)
     return near_duplicates(read_table(spark, base_dir, "people"))

@@ -93,6 +93,7 @@ def failure_model(runs: DataFrame, templates: DataFrame, events: DataFrame, trai
     held out.  Output: ``run_id, requested_at, split, label, p_fail,
     predicted``.
     """
+    checkpoint_root(runs.sparkSession)
     outcome = run_states(events.distinct()).select("run_id", "outcome")
     data = request_features(runs, templates).join(outcome, "run_id", "left")
     data = data.withColumn(

@@ -117,7 +117,7 @@ def distinct_people_per_upload(spark: SparkSession, base_dir: str) -> DataFrame:
     return distinct_counts(_people(spark, base_dir))
 
 
-def approx_distinct_counts(people: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(people: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimates of distinct ids and emails per upload.
 
     Each task keeps a fixed-size sketch per upload and sketches merge in the
@@ -131,7 +131,7 @@ def approx_distinct_counts(people: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_people_per_upload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct persons and emails per upload (about 1% error)."""
+    """Estimated distinct persons and emails per upload (about 2% standard error)."""
     return approx_distinct_counts(_people(spark, base_dir))
 
 

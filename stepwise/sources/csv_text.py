@@ -114,7 +114,7 @@ def _int64(text: Column) -> Column:
 PERSON_FIELDS = ["id", "first_name", "last_name", "age", "email"]
 
 
-def person_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def person_records(files: DataFrame, parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed person records by header name, and the quarantined records.
 
     Header names are trimmed, lower-cased and stripped of a byte-order mark.
@@ -123,8 +123,9 @@ def person_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     and ages are integers when the trimmed text is digits that fit in 64
     bits, else NULL; empty fields are NULL; other text is kept verbatim.
     Returns (good, quarantine); quarantine rows keep the raw fields.
+    ``parsed`` may pass in ``record_rows(files)`` already computed.
     """
-    rows = record_rows(files).withColumn(
+    rows = (parsed if parsed is not None else record_rows(files)).withColumn(
         "header",
         F.transform("header", lambda h: F.lower(F.trim(F.regexp_replace(h, f"^{BYTE_ORDER_MARK}", "")))),
     )

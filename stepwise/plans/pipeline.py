@@ -170,17 +170,54 @@ def bind_template(
     return {"sources": sources, "transformations": list(template["transformations"]), "sinks": sinks}
 
 
+def shared_inputs(steps: Sequence[Mapping[str, Any]], sink_inputs: Sequence[str]) -> list[str]:
+    """Tables that two or more sinks derive from, nearest to the sinks only.
+
+    Walking the steps backwards from each sink gives the names it depends on.
+    A name reached from two sinks is shared; of a chain of shared names only
+    the last one (the one the others feed) is returned, since persisting it
+    covers the rest.
+    """
+    producer: dict[str, Mapping[str, Any]] = {}
+    for step in steps:
+        producer[step["output"]] = step
+    deps: dict[str, set[str]] = {}
+
+    def closure(name: str, seen: set[str]) -> set[str]:
+        if name in seen:
+            return set()
+        seen.add(name)
+        out = {name}
+        step = producer.get(name)
+        if step is not None:
+            for parent in _step_inputs(step):
+                if parent != name:
+                    out |= closure(parent, seen)
+        return out
+
+    for name in dict.fromkeys(sink_inputs):
+        deps[name] = closure(name, set())
+    counts = Counter(n for d in deps.values() for n in d)
+    shared = {n for n, c in counts.items() if c > 1}
+    upstream = set()
+    for n in shared:
+        upstream |= closure(n, set()) - {n}
+    return sorted(shared - upstream)
+
+
 def write_sinks(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     sinks: Sequence[Mapping[str, Any]],
     read_paths: Sequence[str] = (),
     single_file: bool = False,
+    steps: Sequence[Mapping[str, Any]] = (),
 ) -> None:
     """Write each sink in declared order.
 
-    A table feeding two or more sinks is persisted once and released after the
-    writes, so fan-out does not recompute the shared plan.  A sink whose path is
+    A table that two or more sinks derive from is persisted once and released
+    after the writes, so fan-out does not recompute the shared plan (executor
+    loss only costs recomputing the lost blocks).  A sink whose path is
     also read by this run is written to a staging folder first and moved into
     place only after every sink has been written, since Spark reads lazily and
     an in-place overwrite would destroy its own input.
@@ -188,8 +225,7 @@ def write_sinks(
     for pos, sink in enumerate(sinks, start=1):
         if sink["input"] not in tables:
             raise PipelineError(f"sink {pos}: unknown dataset {sink['input']!r}")
-    uses = Counter(s["input"] for s in sinks)
-    shared = {name for name, n in uses.items() if n > 1}
+    shared = shared_inputs(steps, [s["input"] for s in sinks])
     persisted = []
     for name in shared:
         persisted.append(tables[name].persist(StorageLevel.MEMORY_AND_DISK))
@@ -260,5 +296,6 @@ def run_pipeline(
         pipeline.get("sinks", []),
         read_paths=[s["path"] for s in src],
         single_file=single_file,
+        steps=steps,
     )
     return namespace

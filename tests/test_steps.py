@@ -200,3 +200,16 @@ def test_empty_csv_sink_keeps_header(spark, three, tmp_path):
     write_table(three.limit(0), "csv", path, CSV_WRITE_OPTIONS)
     texts = [open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv")]
     assert any(t.startswith("name,age") for t in texts)
+
+
+def test_fanout_persists_the_shared_table():
+    from stepwise.plans.pipeline import shared_inputs
+
+    steps = [
+        {"operation": "Filter", "input": "src", "condition": "true", "output": "valid"},
+        {"operation": "Reduce", "input": "valid", "group_by": [], "aggregation": {"n": "count(*)"}, "output": "summary"},
+        {"operation": "Map", "input": "valid", "new_column": "x", "expression": "1", "output": "detail"},
+    ]
+    assert shared_inputs(steps, ["detail", "summary"]) == ["valid"]
+    assert shared_inputs(steps, ["valid", "summary"]) == ["valid"]
+    assert shared_inputs(steps, ["summary"]) == []

@@ -84,4 +84,4 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
-    return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only oracle: {only_b}"
+    return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only expected: {only_b}"

@@ -1,4 +1,4 @@
-"""A plain-Python model of template checking, used as the reference in tests."""
+"""A plain-Python model of template checking, the expected behaviour in tests."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ def files(request, spark, data_root):
     return read_table(spark, os.path.join(data_root, request.param), "csv_files")
 
 
-def reference_records(text):
+def expected_records(text):
     rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     if not rows:
         return {}
@@ -30,7 +30,7 @@ def reference_records(text):
 def test_records_match_python_csv(files):
     want = {}
     for f in files.collect():
-        for i, v in reference_records(f.content).items():
+        for i, v in expected_records(f.content).items():
             want[(f.upload_id, i)] = v
     got = {
         (r.upload_id, r.record_no): (dict(r.record), list(r.surplus) if r.surplus else None)
@@ -62,7 +62,7 @@ def to_int(v):
     return None
 
 
-def test_person_records_match_reference(files):
+def test_person_records_match_model(files):
     want, bad = {}, set()
     for f in files.collect():
         rows = [r for r in csv.reader(io.StringIO(f.content, newline="")) if r]

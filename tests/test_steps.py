@@ -27,6 +27,7 @@ def test_filter_then_map(spark, three):
 
 
 def test_full_name_template_drops_age_18_and_null(spark):
+    # Names made up for the test.
     df = spark.createDataFrame(
         [("Ann", "Lee", 18), ("Bo", "Kim", 19), ("Cy", "Ng", None), ("Di", None, 40)],
         "first_name string, last_name string, age int",

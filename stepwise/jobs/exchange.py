@@ -119,12 +119,14 @@ def with_day(people: DataFrame) -> DataFrame:
 def write_partitioned_by_day(spark: SparkSession, people: DataFrame, path: str) -> DataFrame:
     """Write people split into one folder per day of ``updated_at``.
 
-    Rows are shuffled by day first so each day is written by few tasks (few
-    files per folder); a NULL day gets its own folder.  Reading a day back
-    prunes all other folders.
+    Rows are range-partitioned on (day, upload_id, row_no) first: small days
+    land whole in one task (few files per folder) while a day holding a large
+    share of the rows is split over several tasks instead of one.  A NULL day
+    gets its own folder.  Reading a day back prunes all other folders.
     """
     dated = with_day(people)
-    dated.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    spread = dated.repartitionByRange("day", "upload_id", "row_no")
+    spread.write.mode("overwrite").partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(*dated.columns)
 
 

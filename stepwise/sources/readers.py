@@ -63,10 +63,9 @@ def format_from_path(path: str) -> str:
     formats Spark knows them as.
     """
     name = path.rstrip("/").rsplit("/", 1)[-1].lower()
-    parts = name.split(".")
-    if len(parts) > 2 and parts[-1] in COMPRESSION_SUFFIXES:
-        parts = parts[:-1]
-    ext = parts[-1] if len(parts) > 1 and parts[0] != "" or len(parts) > 2 else ""
+    if name.rsplit(".", 1)[-1] in COMPRESSION_SUFFIXES and name.count(".") > 1:
+        name = name.rsplit(".", 1)[0]
+    ext = path_extension(name)
     if not ext:
         raise ValueError(f"no file format can be derived from path {path!r}")
     return EXTENSION_FORMATS.get(ext, ext)

@@ -187,7 +187,6 @@ def column_types(files: DataFrame) -> DataFrame:
     )
     names = F.array(*[F.lit(n) for n in ["int", "bigint", "decimal(38,0)", "double", "boolean", "timestamp", "string"]])
     per_col = cells.groupBy("upload_id", "pos").agg(
-        F.first(F.col("header")[F.col("pos")]).alias("column_name"),
         F.max(kind).alias("k"),
         F.min(kind).alias("k_min"),
         F.count(F.lit(1)).alias("n_values"),
@@ -195,11 +194,23 @@ def column_types(files: DataFrame) -> DataFrame:
     )
     # Mixed booleans or timestamps with numbers fall back to string.
     k = F.when((F.col("k") >= 4) & (F.col("k_min") < F.col("k")), 6).otherwise(F.col("k"))
-    return per_col.select(
+    typed = per_col.select(
         "upload_id",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        "column_name",
+        "pos",
         F.coalesce(F.element_at(names, (k + 1).cast("int")), F.lit("string")).alias("data_type"),
         "n_values",
         "n_empty",
     )
+    # Every header column is reported; a file with no records gives strings.
+    headers = split_records(files).where(F.col("header").isNotNull()).select(
+        "upload_id", F.posexplode("header").alias("pos", "column_name")
+    )
+    zero = F.lit(0).cast("bigint")
+    return headers.join(typed, ["upload_id", "pos"], "left").select(
+        "upload_id",
+        (F.col("pos") + 1).cast("int").alias("position"),
+        "column_name",
+        F.coalesce("data_type", F.lit("string")).alias("data_type"),
+        F.coalesce("n_values", zero).alias("n_values"),
+        F.coalesce("n_empty", zero).alias("n_empty"),
+    )

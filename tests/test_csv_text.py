@@ -106,3 +106,15 @@ def test_column_types(spark):
     )
     types = {r.column_name: r.data_type for r in column_types(df).collect()}
     assert types == {"id": "int", "age": "string", "name": "string", "score": "double"}
+
+
+def test_column_types_agree_with_spark_csv_inference(spark, files, tmp_path):
+    ours = {}
+    for r in column_types(files).collect():
+        ours.setdefault(r.upload_id, {})[r.position] = (r.column_name, r.data_type)
+    for f in files.orderBy("upload_id").limit(25).collect():
+        path = tmp_path / f"{f.upload_id}.csv"
+        path.write_text(f.content, encoding="utf-8", newline="")
+        schema = spark.read.options(header="true", inferSchema="true", multiLine="true", escape='"').csv(str(path)).schema
+        got = {i: t for i, (_, t) in ours.get(f.upload_id, {}).items()}
+        assert got == {i: fld.dataType.simpleString() for i, fld in enumerate(schema.fields, 1)}, f.upload_id

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import bpe
+from stepwise.llm import bpe, language, quality
 from stepwise.sources.readers import read_table
 
 
@@ -20,6 +20,39 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def remainder(key: str, divisor: int) -> Column:
+    """The CRC-32 of a key written as text, by which rows are held out, modulo a divisor."""
+    return F.crc32(F.col(key).cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang", (remainder("doc_id", 4) == 2).alias("held_out"))
+    model = language.fit(docs.where(~F.col("held_out")), "text", "lang", "doc_id", vocabulary())
+    found = docs.select("doc_id", "held_out", language.identify_with(model)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def labelled_documents(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+    """Documents with one of their labels, each document once."""
+    labels = read_table(spark, base_dir, "labels").select("doc_id", label).where(F.col(label).isNotNull()).dropDuplicates(["doc_id"])
+    return read_table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule counts of every document, and whether the rules and the classifier keep it."""
+    model = quality.fit(labelled_documents(spark, base_dir, "quality"), "text", "quality", "doc_id")
+    found = read_table(spark, base_dir, "documents").select("doc_id", quality.assess_with(model)("text").alias("q"))
+    failed = (F.col("q.n_words") < 50) | (100 * F.col("q.n_repeat_words") > 50 * F.col("q.n_words"))
+    return found.select(
+        "doc_id",
+        *(F.col(f"q.{c}").alias(c) for c in quality.COUNTS),
+        failed.alias("base_failed"),
+        (~failed & (F.col("q.chance") >= quality.THRESHOLD)).alias("kept"),
+        F.col("q.chance").alias("chance"),
+    )
+
+
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every text encoded to ids and decoded again: counts and digests of both."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

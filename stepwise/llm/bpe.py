@@ -29,7 +29,10 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
 #: Words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
+
+#: Rows whose token strings are put together at once.
+DECODED_ROWS = 256
 
 #: Unicode white space by code point; a text can be cut there before it is normalised.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -177,14 +180,16 @@ def decode_with(path: str) -> Callable[[str | Column], Column]:
     @arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = pa.array(table, pa.string())
-        for ids in batches:
-            ids = pc.fill_null(ids, pa.scalar([], ids.type))
-            flat = ids.flatten()
-            flat = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table))), flat, None)
-            offsets = pa.array(np.r_[0, np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))].astype(np.int32))
-            words = pa.ListArray.from_arrays(offsets, vocab.take(flat))
-            if flat.null_count:
-                words = pa.array([[w for w in row if w is not None] for row in words.to_pylist()], words.type)
-            yield pc.binary_join(words, " ")
+        for column in batches:
+            texts = [pa.array([], pa.string())]
+            for at in range(0, len(column), DECODED_ROWS):
+                ids = column.slice(at, DECODED_ROWS)
+                rows, flat = pc.list_parent_indices(ids), ids.flatten()
+                known = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table))), False)
+                if not pc.all(known).as_py():
+                    rows, flat = rows.filter(known), flat.filter(known)
+                ends = np.searchsorted(rows.to_numpy(), np.arange(len(ids) + 1)).astype(np.int32)
+                texts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), vocab.take(flat)), " "))
+            yield pa.concat_arrays(texts)
 
     return decode

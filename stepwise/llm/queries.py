@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import bpe, language, quality
+from stepwise.llm import bpe, language, quality, toxicity
 from stepwise.sources.readers import read_table
 
 
@@ -53,6 +53,16 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", (remainder("doc_id", 5) == 0).alias("held_out"))
+    known = labelled_documents(spark, base_dir, "toxic").where(remainder("doc_id", 5) != 0)
+    examples = toxicity.fit(known, "text", "toxic", "doc_id", docs)
+    found = docs.select("doc_id", "held_out", toxicity.score_with(examples)("text").alias("found"))
+    score = F.col("found.score")
+    return found.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), F.col("found.evidence").alias("evidence"))
+
+
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every text encoded to ids and decoded again: counts and digests of both."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import bpe, language, quality, toxicity
+from stepwise.llm import bpe, language, quality, sharding, toxicity
 from stepwise.sources.readers import read_table
 
 
@@ -20,6 +20,16 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes; equal texts share a shard."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same_text")
+    )
+    placed = sharding.assign_shards(docs, F.col("same_text"), F.col("size"), "doc_id", 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def remainder(key: str, divisor: int) -> Column:
     """The CRC-32 of a key written as text, by which rows are held out, modulo a divisor."""
     return F.crc32(F.col(key).cast("string")) % divisor

@@ -14,12 +14,13 @@ columns pass through.  A text of any length is encoded as a whole.
 from __future__ import annotations
 
 import functools
-import heapq
 import json
 import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +29,19 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-#: Words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 150_000
+#: Normalised words, and runs of text as written, whose ids a worker remembers before it starts afresh.
+CACHED_WORDS, CACHED_RUNS = 500_000, 250_000
+
+#: Bits of a heap entry that hold a symbol's place in its word.
+PLACE_BITS = 40
+PLACE = (1 << PLACE_BITS) - 1
 
 #: Rows whose token strings are put together at once.
 DECODED_ROWS = 256
 
 #: Unicode white space by code point; a text can be cut there before it is normalised.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CHUNKS = re.compile(f"[^{''.join(map(chr, WHITE_SPACE))}]+")
+RUNS = re.compile(f"[^{''.join(map(chr, WHITE_SPACE))}]+")
 
 
 def byte_symbols() -> list[str]:
@@ -49,6 +54,25 @@ def byte_symbols() -> list[str]:
     others = iter(range(0x100, 0x200))
     return [chr(b if b in kept else next(others)) for b in range(256)]
 
+#: Control characters that Python alone takes for white space.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+
+
+class Remembered(dict[str, bytes]):
+    """Ids by run of characters, worked out when first asked for; starts afresh when full."""
+
+    def __init__(self, work_out: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.work_out, self.most = work_out, most
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self.work_out(run)
+        if len(run) <= 64:
+            if len(self) >= self.most:
+                self.clear()
+            self[run] = ids
+        return ids
+
 
 class WordEncoder:
     """Encodes texts with one vocabulary; ``spec`` is the text of its JSON file."""
@@ -59,7 +83,7 @@ class WordEncoder:
         self.end = doc["model"]["end_of_word_suffix"] or ""
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, (a, b) in enumerate(doc["model"]["merges"]):
-            self.merges[vocab[a], vocab[b]] = rank, vocab[a + b]
+            self.merges[vocab[a], vocab[b]] = rank << PLACE_BITS, vocab[a + b]
         symbols = byte_symbols()
         self.inner = [vocab[s] for s in symbols]
         self.last = [vocab[s + self.end] for s in symbols]
@@ -67,67 +91,50 @@ class WordEncoder:
         self.special_pattern = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         pieces = [p for p in doc["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self.words = regex.compile(pieces[0]["pattern"]["Regex"])
-        self.cache: dict[str, bytes] = {}  # by run as written
-        self.seen: dict[str, bytes] = {}  # by normalised word
+        self.runs = Remembered(self.encode_run, CACHED_RUNS)
+        self.seen = Remembered(self.encode_word, CACHED_WORDS)
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word: the lowest ranked merge first, the leftmost among equals."""
         ids = [self.inner[b] for b in word]
         ids[-1] = self.last[word[-1]]
-        n = len(ids)
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = []
-        for i in range(n - 1):
-            if found := self.merges.get((ids[i], ids[i + 1])):
-                heap.append((found[0], i, ids[i], ids[i + 1], found[1]))
-        heapq.heapify(heap)
+        n, merges = len(ids), self.merges
+        # Heap entries are a merge's rank and, in the low bits, the place of its left symbol.
+        heap = [found[0] | i for i, pair in enumerate(pairwise(ids)) if (found := merges.get(pair))]
+        heapify(heap)
+        before, after = list(range(-1, n)), list(range(1, n + 1))
         while heap:
-            _, i, a, b, joined = heapq.heappop(heap)
+            entry = heappop(heap)
+            i = entry & PLACE
             j = after[i]
-            if ids[i] != a or j >= n or ids[j] != b:
+            if j >= n or not (found := merges.get((ids[i], ids[j]))) or found[0] | i != entry:
                 continue  # one of the two has merged since
-            ids[i], ids[j] = joined, -1
+            joined = ids[i] = found[1]
+            ids[j] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if found := self.merges.get((joined, ids[k])):
-                    heapq.heappush(heap, (found[0], i, joined, ids[k], found[1]))
-            if (h := before[i]) >= 0 and (found := self.merges.get((ids[h], joined))):
-                heapq.heappush(heap, (found[0], h, ids[h], joined, found[1]))
+                if found := merges.get((joined, ids[k])):
+                    heappush(heap, found[0] | i)
+            h = before[i]
+            if h >= 0 and (found := merges.get((ids[h], joined))):
+                heappush(heap, found[0] | h)
         return [x for x in ids if x >= 0]
 
-    def chunk(self, chunk: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
+        ids = self.merge(word.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_run(self, run: str) -> bytes:
         """Ids of a run without white space, as little-endian 32-bit numbers."""
-        if not chunk.isascii():  # a capital sigma is lower-cased without regard to its place
-            chunk = unicodedata.normalize("NFC", chunk).replace("\u03a3", "\u03c3")
-        out = []
-        for word in self.words.findall(chunk.lower()):
-            if (ids := self.seen.get(word)) is None:
-                ids = struct.pack(f"<{len(merged := self.merge(word.encode()))}I", *merged)
-                if len(word) <= 64:
-                    self.seen[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        if not run.isascii():  # a capital sigma is lower-cased without regard to its place
+            run = unicodedata.normalize("NFC", run).replace("\u03a3", "\u03c3")
+        return b"".join(map(self.seen.__getitem__, self.words.findall(run.lower())))
 
     def plain(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
-        cache = self.cache
-        chunks = CHUNKS.findall(text)
-        try:
-            return b"".join([cache[c] for c in chunks])
-        except KeyError:
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-            if len(self.seen) > CACHED_WORDS:
-                self.seen.clear()
-            out = []
-            for c in chunks:
-                if (ids := cache.get(c)) is None:
-                    ids = self.chunk(c)
-                    if len(c) <= 64:
-                        cache[c] = ids
-                out.append(ids)
-            return b"".join(out)
+        runs = RUNS.findall(text) if SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.runs.__getitem__, runs))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian 32-bit numbers."""

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import bpe, language, quality, sharding, toxicity
+from stepwise.llm import bpe, language, minhash, packing, quality, sharding, toxicity, vectors
 from stepwise.sources.readers import read_table
 
 
@@ -43,16 +43,11 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def labelled_documents(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
-    """Documents with one of their labels, each document once."""
-    labels = read_table(spark, base_dir, "labels").select("doc_id", label).where(F.col(label).isNotNull()).dropDuplicates(["doc_id"])
-    return read_table(spark, base_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule counts of every document, and whether the rules and the classifier keep it."""
-    model = quality.fit(labelled_documents(spark, base_dir, "quality"), "text", "quality", "doc_id")
-    found = read_table(spark, base_dir, "documents").select("doc_id", quality.assess_with(model)("text").alias("q"))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    model = quality.fit(docs, "text", read_table(spark, base_dir, "labels"), "quality", "doc_id")
+    found = docs.select("doc_id", quality.assess_with(model)("text").alias("q"))
     failed = (F.col("q.n_words") < 50) | (100 * F.col("q.n_repeat_words") > 50 * F.col("q.n_words"))
     return found.select(
         "doc_id",
@@ -63,16 +58,31 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents cut and packed into sequences of up to 4096 tokens."""
+    return packing.pack(read_table(spark, base_dir, "documents"), "doc_id", "text", vocabulary(), end=2)
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from four fifths of the labelled ones."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", (remainder("doc_id", 5) == 0).alias("held_out"))
-    known = labelled_documents(spark, base_dir, "toxic").where(remainder("doc_id", 5) != 0)
-    examples = toxicity.fit(known, "text", "toxic", "doc_id", docs)
+    known = read_table(spark, base_dir, "labels").where(remainder("doc_id", 5) != 0)
+    examples = toxicity.fit(docs, "text", known, "toxic", "doc_id")
     found = docs.select("doc_id", "held_out", toxicity.score_with(examples)("text").alias("found"))
     score = F.col("found.score")
     return found.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), F.col("found.evidence").alias("evidence"))
 
 
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return vectors.near_vectors(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding", 0.95)
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of four words."""
+    return minhash.near_texts(read_table(spark, base_dir, "documents"), "doc_id", "text", size=4, percent=80)
+
+
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every text encoded to ids and decoded again: counts and digests of both."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

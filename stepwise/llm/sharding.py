@@ -3,9 +3,12 @@
 Groups stand in the order of a hash.  The smallest capacity with which a
 greedy pass fits them into the given number of contiguous shards is found by
 search; the groups are then cut within that capacity as evenly as they allow.
-Positions are running totals over the whole table, kept in a table of group
-ends.  Each step of a pass is one aggregate over the few stretches of it that
-can hold the next cut, so nothing that grows with the input leaves Spark.
+
+Running totals over the whole table are kept in a table of group ends.  For a
+capacity known to suffice, every cut lies in a known range of totals.  While
+those ranges hold more groups than the driver may read, Spark checks a set of
+capacities in one pass and narrows the ranges; the search ends on the few
+groups that are left.
 
 Rows with a null group form one group; null sizes count as 0.  A group larger
 than an even share gets a shard as large as itself.  An empty table gives an
@@ -14,6 +17,7 @@ empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +27,10 @@ from stepwise.llm.tables import stored
 
 #: Stretches of the hash order whose totals the driver holds, as a power of two.
 STRETCH_BITS = 12
-#: Capacities tried in one pass.
+#: Capacities that Spark checks in one pass.
 TRIED = 24
+#: Group ends that the driver reads at most.
+READ = 100_000
 #: Parts into which the rows of a stretch of each shard are dealt for numbering.
 PARTS, PART_BITS = 64, 9
 
@@ -33,6 +39,22 @@ def stretch(group: Column, bits: int) -> Column:
     return F.shiftright(group, 64 - bits).cast("int")
 
 
+#: The (end, group) before the first group.
+START = (0, -(1 << 63))
+
+
+@dataclass
+class FewEnds:
+    """Group ends that fit into the driver, in order."""
+
+    found: list[tuple[int, int]]
+    total: int
+
+    def around(self, x: int) -> tuple[tuple[int, int], tuple[int, int]]:
+        i = bisect_right(self.found, (x, 1 << 63))
+        return self.found[i - 1] if i else START, self.found[i] if i < len(self.found) else (self.total, None)
+
+
 @dataclass
 class Ends:
     """The running total of sizes at the end of each group, in hash order."""
@@ -41,17 +63,32 @@ class Ends:
     starts: list[tuple[int, int]]  # (total before it, stretch) of each stretch that has groups
     total: int
 
-    def near(self, limits: list[int]) -> list[tuple[tuple[int, int] | None, tuple[int, int] | None]]:
-        """For each limit the last group end at or below it, and the first above it, as (end, group)."""
+    def near(self, limits: list[int]) -> DataFrame:
+        """The groups of the stretches that hold the given totals, and of their neighbours."""
         wanted = set()
         for x in limits:
-            i = next((i for i in range(len(self.starts) - 1, -1, -1) if self.starts[i][0] <= x), 0)
+            i = bisect_right(self.starts, (x, 1 << 62)) - 1
             wanted.update(s for _, s in self.starts[max(0, i - 1) : i + 2])
-        at = F.struct("end", "group")
-        both = [f(F.when(c, at)) for x in limits for f, c in ((F.max, F.col("end") <= x), (F.min, F.col("end") > x))]
-        row = self.table.where(F.col("stretch").isin(sorted(wanted))).agg(*(c.alias(f"c{i}") for i, c in enumerate(both))).first()
-        found = [tuple(x) if x else None for x in row]
-        return list(zip(found[::2], found[1::2], strict=True))
+        return self.table.where(F.col("stretch").isin(sorted(wanted)))
+
+    def last_before(self, limits: list[int]) -> list[int]:
+        """For each limit the last group end at or below it, or 0."""
+        row = self.near(limits).agg(*(F.max(F.when(F.col("end") <= x, F.col("end"))) for x in limits)).first()
+        return [x or 0 for x in row]
+
+    def around(self, x: int) -> tuple[tuple[int, int], tuple[int, int]]:
+        """The (end, group) at or below x, and the one above it."""
+        at, end = F.struct("end", "group"), F.col("end")
+        below, above = self.near([x]).agg(F.max(F.when(end <= x, at)), F.min(F.when(end > x, at))).first()
+        return tuple(below) if below else START, tuple(above) if above else (self.total, None)
+
+    def between(self, ranges: list[tuple[int, int]], most: int) -> list[tuple[int, int]] | None:
+        """(end, group) of the groups that end in one of the ranges, unless they are too many."""
+        inside = F.lit(False)
+        for a, b in ranges:
+            inside |= F.col("end").between(a, b)
+        found = self.table.where(inside).select("end", "group")
+        return None if found.count() > most else sorted(map(tuple, found.collect()))
 
 
 def group_ends(groups: DataFrame) -> tuple[Ends, int]:
@@ -71,42 +108,60 @@ def group_ends(groups: DataFrame) -> tuple[Ends, int]:
     return Ends(stored(ends, "group-ends"), starts, total), max((m for _, _, m in totals), default=0)
 
 
-def smallest_capacity(ends: Ends, largest: int, shards: int) -> int:
-    """The least capacity with which filling shard after shard takes no more than ``shards``."""
-    even = -(-ends.total // shards)
-    low, high = max(even, largest), even + largest  # the second always suffices
+def narrowed(ends: Ends, low: int, high: int, shards: int) -> tuple[int, int]:
+    """Closer bounds of the smallest capacity, from one greedy pass for many capacities."""
+    tried = list(range(low, high, max(1, (high - low) // TRIED)))
+    reached = [0] * len(tried)
+    for _ in range(shards):
+        reached = [max(x) for x in zip(reached, ends.last_before([p + c for p, c in zip(reached, tried, strict=True)]), strict=True)]
+    fits = [c for c, p in zip(tried, reached, strict=True) if p >= ends.total]
+    high = min(fits, default=high)
+    return max((c + 1 for c in tried if c < high), default=low), high
+
+
+def smallest_capacity(few: FewEnds, low: int, high: int, shards: int) -> int:
+    """Binary search between the bounds, with a greedy pass over the few group ends at each step."""
     while low < high:
-        step = max(1, (high - low) // TRIED)
-        tried = list(range(low, high, step))[: TRIED + 1]
-        reached = [0] * len(tried)
-        for _ in range(shards):
-            found = ends.near([p + c for p, c in zip(reached, tried, strict=True)])
-            reached = [max(p, below[0] if below else 0) for p, (below, _) in zip(reached, found, strict=True)]
-        fits = [c for c, p in zip(tried, reached, strict=True) if p >= ends.total]
-        high = min(fits, default=high)
-        low = max((c + 1 for c in tried if c < high), default=low)
+        middle, reached = (low + high) // 2, 0
+        for _ in range(shards - 1):
+            reached = few.around(reached + middle)[0][0]
+        low, high = (low, middle) if few.total - reached <= middle else (middle + 1, high)
     return high
 
 
-def cuts(ends: Ends, capacity: int, shards: int) -> list[int]:
-    """The last group of each shard but the last, none of them above the capacity."""
-    least = [(ends.total, None)]  # where each shard must end at the earliest for the rest to fit
+def even_cuts(ends: Ends | FewEnds, capacity: int, shards: int) -> list[int]:
+    """The last group of each shard but the last: as even as the capacity lets the rest still fit."""
+    least = [(ends.total, 0)]  # where each shard must end at the earliest
     for _ in range(shards - 1):
         limit = least[-1][0] - capacity
-        least.append(ends.near([limit - 1])[0][1] if limit > 0 else (0, None))
-    at, out = 0, []
+        least.append(ends.around(limit - 1)[1] if limit > 0 else START)
+    out, reached = [], 0
     for left, needed in zip(range(shards, 1, -1), least[:0:-1], strict=True):
-        even = at + (ends.total - at) // left
-        below, above = ends.near([even])[0]
-        chosen = below if below and below[0] > at else (at, None)
-        if above and above[0] <= at + capacity and above[0] - even < even - chosen[0]:
-            chosen = above
-        chosen = max(chosen, needed, key=lambda x: x[0])
-        out.append(chosen[1] if chosen[1] is not None else out[-1] if out else -(1 << 63))
-        at = chosen[0]
+        even = reached + (ends.total - reached) // left
+        below, above = ends.around(even)
+        cut = above if above[0] <= reached + capacity and above[0] - even < even - below[0] and above[1] is not None else below
+        cut = max(cut, needed)
+        out.append(cut[1])
+        reached = cut[0]
     return out
 
 
+def shard_cuts(groups: DataFrame, shards: int, read: int = READ) -> list[int]:
+    """The last group of each shard but the last; ``groups`` has the columns group and size."""
+    ends, largest = group_ends(groups)
+    if not ends.total:
+        return []
+    even = -(-ends.total // shards)
+    low, high = max(even, largest), even + largest  # the second always suffices
+    while low < high:
+        ranges = [(ends.total - (shards - j) * high, j * high) for j in range(1, shards)]
+        if (found := ends.between(ranges, read)) is not None:
+            few = FewEnds(found, ends.total)
+            return even_cuts(few, smallest_capacity(few, low, high, shards), shards)
+        low, high = narrowed(ends, low, high, shards)
+    return even_cuts(ends, high, shards)
+
+
 def assign_shards(rows: DataFrame, group: Column, size: Column, key: str, shards: int) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (a row's number in its shard, gapless from 0).
 
@@ -118,8 +173,7 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, key: str, shards
     placed = rows.select(F.struct(*(rows[c] for c in names)).alias("row"), group.alias("group"), F.coalesce(size, F.lit(0)).alias("size"), F.xxhash64(rows[key]).alias("key"))
     placed = stored(placed, "sharded-rows")
     groups = placed.groupBy("group").agg(F.sum("size").alias("size"))
-    ends, largest = group_ends(groups)
-    last = cuts(ends, smallest_capacity(ends, largest, shards), shards) if ends.starts else []
+    last = shard_cuts(groups, shards)
     shard = sum(((F.col("group") > F.lit(c)).cast("int") for c in last), F.lit(0))
 
     part = (stretch(F.col("group"), PART_BITS) * PARTS + F.pmod("key", F.lit(PARTS))).cast("int")

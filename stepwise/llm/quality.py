@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from stepwise.llm.samples import labelled_sample
+from stepwise.llm.samples import sampled_texts
 from stepwise.llm.text import FOLDED_VALUES, WHITE, Texts, mixed, numbers, repeated, row_of, slices
 
 #: Buckets for each of the three kinds of n-grams, as a power of two.
@@ -89,10 +89,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * total + self.shift, -30, 30)))
 
 
-def fit(rows: DataFrame, text: str, label: str, key: str, per_label: int = 1000) -> QualityModel:
-    """Fit on about ``per_label`` texts of each label (1 good, 0 bad), whose features come to the driver.
+def fit(texts: DataFrame, text: str, labels: DataFrame, label: str, key: str, per_label: int = 1000) -> QualityModel:
+    """Fit on labels that name their texts by ``key``.
 
-    Four fifths of them train the weights; the rest calibrates the
+    The fit uses about ``per_label`` texts of each label (1 good, 0 bad), whose
+    features come to the driver.  Four fifths of them train the weights; the rest calibrates the
     probabilities to the share of good texts among all labelled rows.
     """
     size = KINDS << BUCKET_BITS
@@ -101,11 +102,11 @@ def fit(rows: DataFrame, text: str, label: str, key: str, per_label: int = 1000)
     def feature_bytes(column: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for _, texts in slices(column) for i in range(0, len(texts), 256) for row in features(part(texts, i, i + 256))], pa.binary())
 
-    labelled = rows.where(F.col(label).isin(0, 1))
+    labelled = labels.where(F.col(label).isin(0, 1))
     good, n = labelled.agg(F.avg(F.col(label).cast("double")), F.count("*")).first()
-    sample = labelled_sample(labelled, label, key, per_label)
+    sample = sampled_texts(texts, labelled, label, key, per_label)
     found = sample.select(F.xxhash64(key).alias("h"), F.col(label).alias("y"), feature_bytes(text).alias("x")).orderBy("h").toPandas()
-    if not n or good in (0.0, 1.0):
+    if found["y"].nunique() < 2:
         share = good if n else 1.0
         return QualityModel(np.zeros((KINDS, 1 << BUCKET_BITS)), 5.0 if share >= 0.5 else -5.0)
     x = np.frombuffer(b"".join(found["x"]), np.float32).reshape(-1, size)

@@ -22,3 +22,13 @@ def labelled_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Da
     for value, n in sizes:
         share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, per_label / n))).otherwise(share)
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < share * F.lit(1 << 30))
+
+
+def sampled_texts(texts: DataFrame, labels: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """The texts of a sample of labelled keys; both tables have the column ``key``.
+
+    The sample is drawn from the labels alone, so only its few keys travel to
+    the texts.  A key that is labelled twice counts once, with its smaller label.
+    """
+    few = labelled_sample(labels, label, key, per_label).groupBy(key).agg(F.min(label).alias(label))
+    return texts.join(F.broadcast(few), key)

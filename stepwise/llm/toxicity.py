@@ -25,12 +25,14 @@ from pyspark.sql.functions import arrow_udf
 
 from stepwise.llm.language import letters
 from stepwise.llm.quality import fit_logistic
-from stepwise.llm.samples import labelled_sample
+from stepwise.llm.samples import sampled_texts
 from stepwise.llm.text import Texts, hash_runs, mixed, row_of, slices
 
 #: Lengths in bytes of the word beginnings that count as terms.
 BEGINNINGS = (4, 5)
 NEIGHBOURS = 15
+#: Least chi-squared of a term's use; chance alone lets about one in a million terms pass.
+SURE = 25
 #: Examples in a block of the index, and blocks scored at once.
 BLOCK, AT_ONCE = 32, 8
 
@@ -146,15 +148,14 @@ class Examples:
         return float(1 / (1 + np.exp(-np.clip(self.slope * vote + self.shift, -30, 30))))
 
 
-def fit(rows: DataFrame, text: str, label: str, key: str, corpus: DataFrame, per_label: int = 1500, max_terms: int = 1500) -> Examples:
-    """Index about ``per_label`` examples of each label (1 toxic, 0 not).
+def fit(texts: DataFrame, text: str, labels: DataFrame, label: str, key: str, per_label: int = 1500, max_terms: int = 1500) -> Examples:
+    """Index about ``per_label`` examples of each label (1 toxic, 0 not), whose texts ``key`` names.
 
     The vocabulary is the ``max_terms`` terms whose use differs most between
-    the two (chi-squared); their rarity is counted over all texts of
-    ``corpus``, which has the same text column.
+    the two (chi-squared); their rarity is counted over all texts.
     """
-    labelled = rows.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
-    sample = labelled_sample(labelled, label, key, per_label).select(F.col(key).alias("key"), F.col(label).alias("toxic"), letters(text).alias("text"))
+    labelled = labels.where(F.col(label).isin(0, 1))
+    sample = sampled_texts(texts, labelled, label, key, per_label).select(F.col(key).alias("key"), F.col(label).alias("toxic"), letters(text).alias("text"))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     whole = {r[label]: r["count"] for r in labelled.groupBy(label).count().collect()}
     bad, good = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
@@ -163,14 +164,14 @@ def fit(rows: DataFrame, text: str, label: str, key: str, corpus: DataFrame, per
     n, both = bad + good, a + b
     differ = n * F.pow(a * good - b * bad, F.lit(2)) / (both * (n - both + 1) * bad * good)
     counts = used.agg(F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b"))
-    top = counts.where((both >= 3) & (differ > 10)).orderBy(F.desc(differ), "term").limit(max_terms)
+    top = counts.where((both >= 3) & (differ > SURE)).orderBy(F.desc(differ), "term").limit(max_terms)
     vocabulary = np.sort(np.array([r["term"] for r in top.collect()], np.int64).view(np.uint64))
     uses = vocabulary_uses(vocabulary)
     spread = np.zeros(len(vocabulary))
-    everywhere = corpus.select(F.explode(uses(letters(text))).alias("use")).groupBy("use.term").count()
+    everywhere = texts.select(F.explode(uses(letters(text))).alias("use")).groupBy("use.term").count()
     for term, count in everywhere.collect():
         spread[term] = count
-    rarity = np.log(1 + (corpus.count() + 1) / (spread + 1))
+    rarity = np.log(1 + (texts.count() + 1) / (spread + 1))
 
     found = sample.select("key", "toxic", uses("text").alias("uses")).orderBy("key").collect()
     share = {y: whole[y] / sizes[y] for y in sizes}

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import bpe, language, minhash, packing, quality, sharding, toxicity, vectors
+from stepwise.llm import bpe, language, minhash, packing, quality, repeats, sharding, toxicity, vectors
 from stepwise.sources.readers import read_table
 
 
@@ -83,6 +83,15 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return minhash.near_texts(read_table(spark, base_dir, "documents"), "doc_id", "text", size=4, percent=80)
 
 
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that stand earlier."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    lost = repeats.repeated_passages(docs, "doc_id", "text", 20).select("doc_id", "removed", F.sha2("kept", 256).alias("kept"))
+    whole = docs.select("doc_id", repeats.plain_words("text").alias("words")).select("doc_id", F.col("words.n").alias("n_words"), F.sha2("words.text", 256).alias("whole"))
+    both = whole.join(lost, "doc_id", "left")
+    return both.select("doc_id", "n_words", F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("kept", "whole").alias("kept_sha256"))
+
+
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every text encoded to ids and decoded again: counts and digests of both."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

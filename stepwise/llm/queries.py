@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import bpe, language, minhash, packing, quality, repeats, sharding, toxicity, vectors
+from stepwise.llm import bpe, language, minhash, packing, quality, repeats, sharding, toxicity, vectors, warc
 from stepwise.sources.readers import read_table
 
 
@@ -92,6 +92,15 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select("doc_id", "n_words", F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("kept", "whole").alias("kept_sha256"))
 
 
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written to web archives and read back from them."""
+    files = warc.write_archives(read_table(spark, base_dir, "pages"), "page_id", "url", "html")
+    found = warc.read_archives(files, with_payload=False)
+    return found.select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_of("refers_to").alias("refers_to")
+    )
+
+
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every text encoded to ids and decoded again: counts and digests of both."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")

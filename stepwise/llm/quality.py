@@ -85,7 +85,8 @@ class QualityModel:
         total = np.full(len(texts), self.constant)
         for weights, (found, begin, end) in zip(self.weights, buckets(texts), strict=True):
             sums = np.r_[0, np.cumsum(weights[found])]
-            total += (sums[end] - sums[begin]) / np.maximum(end - begin, 1) if len(found) else 0
+            begin, end = np.minimum(begin, len(found)), np.minimum(end, len(found))
+            total += (sums[end] - sums[begin]) / np.maximum(end - begin, 1)
         return 1 / (1 + np.exp(-np.clip(self.slope * total + self.shift, -30, 30)))
 
 

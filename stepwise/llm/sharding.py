@@ -167,9 +167,9 @@ def assign_shards(rows: DataFrame, group: Column, size: Column, key: str, shards
 
     ``group`` is a hash of what must stay together and ``key`` names a column
     that tells the rows of a group apart; rows equal in it are numbered in
-    any order.
+    any order.  Columns that are already called ``shard`` or ``slot`` are replaced.
     """
-    names = rows.columns
+    names = [c for c in rows.columns if c not in ("shard", "slot")]
     placed = rows.select(F.struct(*(rows[c] for c in names)).alias("row"), group.alias("group"), F.coalesce(size, F.lit(0)).alias("size"), F.xxhash64(rows[key]).alias("key"))
     placed = stored(placed, "sharded-rows")
     groups = placed.groupBy("group").agg(F.sum("size").alias("size"))

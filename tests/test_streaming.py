@@ -5,10 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stepwise.jobs import streams
 from stepwise.jobs.run_log import run_states
 from stepwise.sources.readers import read_table
 from stepwise.streaming import ingest
 from stepwise.streaming import run_log as log
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +95,25 @@ def test_ingest_keeps_each_record_once(spark, data_root, tmp_path):
     want = people.dropDuplicates(["upload_id", "row_no"])
     assert table.count() == want.count()
     assert table.exceptAll(want).count() == 0
+
+
+def test_folder_of_unordered_part_files(spark, data_root, tmp_path):
+    """Every stream reads all rows of a table that is a folder of part files in no order."""
+    odd = os.path.join(data_root, "odd")
+    base = str(tmp_path / "tables")
+    for name in ("run_events", "people", "runs"):
+        read_table(spark, odd, name).repartition(5).write.parquet(f"{base}/{name}.parquet")
+    events = read_table(spark, odd, "run_events").distinct()
+    clean = streams.dedup_run_events_stream(spark, base)
+    assert clean.count() == events.count() and clean.exceptAll(events).count() == 0
+    states, want = streams.run_status_stream(spark, base), run_states(events)
+    assert states.exceptAll(want).count() == 0 and want.exceptAll(states).count() == 0
+    con = duck(odd)
+    for job, sql in (
+        (streams.stage_counts_hourly_stream, streams.STAGE_COUNTS_HOURLY_STREAM_SQL),
+        (streams.failed_run_alerts_stream, streams.FAILED_RUN_ALERTS_STREAM_SQL),
+        (streams.published_outputs_stream, streams.PUBLISHED_OUTPUTS_STREAM_SQL),
+        (streams.ingest_people_stream, streams.INGEST_PEOPLE_STREAM_SQL),
+    ):
+        got, expected = rows_of_spark(job(spark, base)), rows_of_duck(con, sql)
+        assert got == expected, diff(got, expected)

@@ -122,8 +122,12 @@ def plain_words(text: str | Column) -> Column:
 
     @arrow_udf("struct<n long, text string>")
     def split(texts: pa.Array) -> pa.Array:
-        words = [(t.as_py() or "").encode().split() for t in texts]
-        return pa.StructArray.from_arrays([pa.array(map(len, words), pa.int64()), pa.array([b" ".join(w).decode() for w in words], pa.string())], ["n", "text"])
+        counts, plain = [], []
+        for t in texts:
+            words = (t.as_py() or "").encode().split()
+            counts.append(len(words))
+            plain.append(b" ".join(words).decode())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(plain, pa.string())], ["n", "text"])
 
     return split(text)
 

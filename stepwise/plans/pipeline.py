@@ -37,8 +37,8 @@ from stepwise.operators.steps import (
     reduce_groups,
     select_columns,
 )
-from stepwise.sources.readers import read_source
-from stepwise.sources.writers import publish_staged, stage_table, write_table
+from stepwise.sources.readers import format_from_path, path_options, read_source
+from stepwise.sources.writers import check_format, delete_folder, path_exists, stage_table, write_table
 
 
 class PipelineError(ValueError):
@@ -116,6 +116,12 @@ def apply_steps(
     return namespace
 
 
+def _defaults(path: str, fmt: str | None, more: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Options of a bound file that its format or extension implies."""
+    found = path_options(f"file.{fmt}" if fmt else path)
+    return {**found, **(more or {})} if found else {}
+
+
 def bind_template(
     template: Mapping[str, Any],
     source_files: Sequence[Mapping[str, str]],
@@ -129,9 +135,10 @@ def bind_template(
     Each template source and sink must be bound; bindings for names the
     template does not use are ignored.  When a dataset is bound twice the last
     binding wins for sources; a sink dataset may be written to several paths.
-    Formats default to the one named by each path's extension.
+    Formats default to the one named by each path's extension.  Delimited text
+    has a header line and its column types are inferred, unless ``options``
+    say otherwise.
     """
-    from stepwise.sources.readers import format_from_path
 
     src_names = [s["name"] for s in template.get("sources", [])]
     sink_names = [s["name"] for s in template.get("sinks", [])]
@@ -153,7 +160,7 @@ def bind_template(
             "name": n,
             "format": source_format or format_from_path(src_paths[n]),
             "path": src_paths[n],
-            "options": opts,
+            "options": {**_defaults(src_paths[n], source_format, {"inferSchema": "true"}), **opts},
         }
         for n in dict.fromkeys(src_names)
     ]
@@ -162,7 +169,7 @@ def bind_template(
             "input": n,
             "format": sink_format or format_from_path(p),
             "path": p,
-            "options": opts,
+            "options": {**_defaults(p, sink_format), **opts},
         }
         for n in dict.fromkeys(sink_names)
         for p in sink_paths[n]
@@ -205,62 +212,65 @@ def shared_inputs(steps: Sequence[Mapping[str, Any]], sink_inputs: Sequence[str]
     return sorted(shared - upstream)
 
 
+def check_sinks(tables: Mapping[str, DataFrame], sinks: Sequence[Mapping[str, Any]], steps: Sequence[Mapping[str, Any]] = ()) -> None:
+    """Raise if a sink names no dataset, or one with two columns of the same name."""
+    maker = {step["output"]: f"step {pos} ({step['operation']})" for pos, step in enumerate(steps, start=1)}
+    for pos, sink in enumerate(sinks, start=1):
+        name = sink["input"]
+        if name not in tables:
+            raise PipelineError(f"sink {pos}: unknown dataset {name!r}")
+        counts = Counter(c.lower() for c in tables[name].columns)
+        if dup := sorted(c for c, n in counts.items() if n > 1):
+            raise PipelineError(f"sink {pos}: dataset {name!r} of {maker.get(name, 'the sources')} has duplicate column(s) {dup}")
+
+
 def write_sinks(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     sinks: Sequence[Mapping[str, Any]],
-    read_paths: Sequence[str] = (),
     single_file: bool = False,
     steps: Sequence[Mapping[str, Any]] = (),
 ) -> None:
-    """Write each sink in declared order.
+    """Write all sinks, or none if one of them cannot be computed.
+
+    Every result is first written aside, beside its target; only when all are
+    there are they published in declared order.  So a sink may replace a table
+    that the run reads, however either path is spelled.  A single sink whose
+    target does not exist yet has nothing to replace and is written at once.
 
     A table that two or more sinks derive from is persisted once and released
-    after the writes, so fan-out does not recompute the shared plan (executor
-    loss only costs recomputing the lost blocks).  A sink whose path is
-    also read by this run is written to a staging folder first and moved into
-    place only after every sink has been written, since Spark reads lazily and
-    an in-place overwrite would destroy its own input.
+    after the writes, so fan-out does not recompute the shared plan.
     """
-    for pos, sink in enumerate(sinks, start=1):
-        if sink["input"] not in tables:
-            raise PipelineError(f"sink {pos}: unknown dataset {sink['input']!r}")
-    shared = shared_inputs(steps, [s["input"] for s in sinks])
-    persisted = []
-    for name in shared:
-        persisted.append(tables[name].persist(StorageLevel.MEMORY_AND_DISK))
-    reads = {p.rstrip("/") for p in read_paths}
-    staged: list[tuple[str, Mapping[str, Any]]] = []
+    check_sinks(tables, sinks, steps)
+    if len(sinks) == 1 and not path_exists(spark, sinks[0]["path"]):
+        _write(tables[sinks[0]["input"]], sinks[0], single_file)
+        return
+    persisted = [tables[name].persist(StorageLevel.MEMORY_AND_DISK) for name in shared_inputs(steps, [s["input"] for s in sinks])]
+    staged: list[str] = []
     try:
         for sink in sinks:
-            target = sink["path"].rstrip("/")
-            df = tables[sink["input"]]
-            if target in reads:
-                staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
-                stage_table(df, staging)
-                staged.append((staging, sink))
-                continue
-            write_table(
-                df,
-                sink["format"],
-                target,
-                dict(sink.get("options") or {}),
-                single_file=single_file,
-                partition_by=sink.get("partition_by"),
-            )
-        for staging, sink in staged:
-            publish_staged(
-                spark,
-                staging,
-                sink["format"],
-                sink["path"].rstrip("/"),
-                dict(sink.get("options") or {}),
-                single_file=single_file,
-                partition_by=sink.get("partition_by"),
-            )
+            check_format(tables[sink["input"]], sink["format"], _beside(sink), sink.get("options"))
+        for sink in sinks:
+            staged.append(_beside(sink))
+            stage_table(tables[sink["input"]], staged[-1])
+        for folder, sink in zip(staged, sinks, strict=True):
+            _write(spark.read.schema(tables[sink["input"]].schema).parquet(folder), sink, single_file)
     finally:
         for df in persisted:
             df.unpersist()
+        for folder in staged:
+            delete_folder(spark, folder)
+
+
+def _beside(sink: Mapping[str, Any]) -> str:
+    """A new folder name next to a sink's target."""
+    return f"{sink['path'].rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+
+
+def _write(df: DataFrame, sink: Mapping[str, Any], single_file: bool) -> None:
+    write_table(
+        df, sink["format"], sink["path"].rstrip("/"), dict(sink.get("options") or {}), single_file=single_file, partition_by=sink.get("partition_by")
+    )
 
 
 def run_pipeline(
@@ -294,7 +304,6 @@ def run_pipeline(
         spark,
         namespace,
         pipeline.get("sinks", []),
-        read_paths=[s["path"] for s in src],
         single_file=single_file,
         steps=steps,
     )

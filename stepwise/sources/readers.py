@@ -32,9 +32,6 @@ CSV_READ_OPTIONS: dict[str, str] = {
     "mode": "FAILFAST",
 }
 
-# Formats Spark reads and writes without extra packages.
-BUILTIN_FORMATS = ("csv", "json", "parquet", "orc", "text", "xml", "avro")
-
 # Path extensions that are not Spark format names, with the format to use.
 EXTENSION_FORMATS = {"txt": "text", "tsv": "csv", "jsonl": "json", "ndjson": "json"}
 
@@ -71,6 +68,14 @@ def format_from_path(path: str) -> str:
     return EXTENSION_FORMATS.get(ext, ext)
 
 
+def path_options(path: str) -> dict[str, str]:
+    """Options for a delimited text file by its extension: a header line, and tabs in ``.tsv``."""
+    if format_from_path(path) != "csv":
+        return {}
+    name = path.rstrip("/").rsplit("/", 1)[-1].lower()
+    return {"header": "true"} | ({"sep": "\t"} if ".tsv" in name else {})
+
+
 def read_source(
     spark: SparkSession,
     fmt: str,

@@ -116,27 +116,21 @@ def stage_table(df: DataFrame, staging: str) -> None:
     df.write.mode("errorifexists").parquet(staging)
 
 
-def publish_staged(
-    spark: SparkSession,
-    staging: str,
-    fmt: str,
-    target: str,
-    options: Mapping[str, str] | None = None,
-    single_file: bool = False,
-    partition_by: Sequence[str] | None = None,
-) -> None:
-    """Write the staged table to ``target`` in its real format, then drop staging.
+def check_format(df: DataFrame, fmt: str, path: str, options: Mapping[str, str] | None = None) -> None:
+    """Raise if the format cannot hold the columns: an empty table is written to a new path and removed."""
+    spark = df.sparkSession
+    try:
+        write_table(spark.createDataFrame([], df.schema), fmt, path, options, mode="errorifexists")
+    finally:
+        delete_folder(spark, path)
 
-    Used when a run's sink overwrites one of its own sources: the staged copy
-    no longer depends on the target, so Spark's ordinary overwrite is safe.
-    """
-    write_table(
-        spark.read.parquet(staging),
-        fmt,
-        target,
-        options,
-        single_file=single_file,
-        partition_by=partition_by,
-    )
-    _, _, stage_path, fs = _hadoop(spark, staging)
-    fs.delete(stage_path, True)
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, _, p, fs = _hadoop(spark, path)
+    return fs.exists(p)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that this run made."""
+    _, _, p, fs = _hadoop(spark, path)
+    fs.delete(p, True)

@@ -10,6 +10,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+
+from stepwise.functions.text import one_json_value, stripped
 from pyspark.sql.types import StringType
 
 # Ages outside this closed range are data errors (the feeds use -1 and 999).
@@ -70,7 +72,7 @@ def full_clean(first_clean: Column, last_clean: Column) -> Column:
 def email_domain(email: Column) -> Column:
     """Part after the last '@', trimmed and lower-cased; NULL without an '@'."""
     return F.when(
-        F.instr(email, "@") > 0, F.lower(F.trim(F.substring_index(email, "@", -1)))
+        F.instr(email, "@") > 0, F.lower(stripped(F.substring_index(email, "@", -1)))
     )
 
 
@@ -81,7 +83,7 @@ def email_usable(email: Column) -> Column:
         (n_at == 1)
         & (F.instr(email, "@") > 1)
         & (F.instr(email, "@") < F.length(email))
-        & ~email.rlike(r"\s")
+        & ~email.rlike(r"(?U)\s")
         & (F.lower(email) != F.lit(PLACEHOLDER_EMAIL))
     )
     return F.coalesce(ok, F.lit(False))
@@ -89,7 +91,7 @@ def email_usable(email: Column) -> Column:
 
 def normalized_email(email: Column) -> Column:
     """Email trimmed and lower-cased, for counting and linking."""
-    return F.lower(F.trim(email))
+    return F.lower(stripped(email))
 
 
 def parsed_attrs(attrs: Column) -> list[Column]:
@@ -98,7 +100,7 @@ def parsed_attrs(attrs: Column) -> list[Column]:
     Text that is not valid JSON gives NULL fields and ``bad_json`` true; a
     NULL text gives NULL fields and ``bad_json`` false.  A missing key is NULL.
     """
-    v = F.try_parse_json(attrs)
+    v = one_json_value(attrs)
     cols = [
         F.try_variant_get(v, ATTR_PATHS[name], typ).alias(name)
         for name, typ in ATTR_FIELDS.items()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stepwise.functions.text import stripped
 from stepwise.functions.people import (
     age_band,
     clean_text,
@@ -290,7 +291,7 @@ def tag_rows(people: DataFrame) -> DataFrame:
         "row_no",
         "id",
         F.col("pos").cast("int").alias("pos"),
-        F.lower(F.trim(F.col("tag"))).alias("tag"),
+        F.lower(stripped(F.col("tag"))).alias("tag"),
     )
 
 
@@ -672,20 +673,12 @@ def frequent_last_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_records(people: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A ``fraction`` sample of records within every upload (systematic sampling).
-
-    Each upload gets a random offset ``u`` in [0, 1) from a hash of its id and
-    the seed; the record at position ``row_no`` is kept when
-    ``row_no * fraction + u`` crosses an integer.  Every record is kept with
-    probability ``fraction`` (at most once), and an upload of n records with
-    consecutive positions yields floor(n * fraction) or ceil(n * fraction)
-    records, so small uploads are neither skipped nor over-sampled as with
-    independent coin flips.  Rows are filtered where they are read: no
-    shuffle, no sort, and a huge upload costs the same per row as a small one.
+    """Draw every record independently with probability ``fraction``.
+
+    Repeated rows are drawn separately.  Rows are filtered where they are
+    read, so a huge upload costs the same per row as a small one.
     """
-    u = (F.pmod(F.xxhash64("upload_id", F.lit(seed)), F.lit(1_000_003)) / F.lit(1_000_003.0))
-    x = F.col("row_no") * F.lit(fraction) + u
-    return people.where(F.floor(x) != F.floor(x - F.lit(fraction)))
+    return people.sample(False, fraction, seed)
 
 
 def sample_people_per_upload(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -134,21 +134,20 @@ def runs_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_requests(_runs(spark, base_dir))
 
 
-def sessions(runs: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Each user's requests grouped into sessions split by ``gap`` of inactivity.
+def sessions(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's requests grouped into sessions split by so many minutes of inactivity.
 
-    Spark's ``session_window`` gives every request the window
-    ``[t, t + gap)`` and merges overlapping ones, so a request less than
-    ``gap`` after the previous one extends the session; the window end is the
-    last request plus ``gap``.
+    A request less than the gap after the previous one extends the session,
+    which ends one gap after its last request.  Spark merges windows that
+    touch, so they are a microsecond shorter while they are merged.
     """
     return (
-        runs.groupBy("requested_by", F.session_window("requested_at", gap).alias("s"))
+        runs.groupBy("requested_by", F.session_window("requested_at", f"{gap_minutes * 60_000_000 - 1} microseconds").alias("s"))
         .agg(F.count(F.lit(1)).alias("n_runs"))
         .select(
             "requested_by",
             F.col("s.start").cast("timestamp_ntz").alias("session_start"),
-            F.col("s.end").cast("timestamp_ntz").alias("session_end"),
+            (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz").alias("session_end"),
             "n_runs",
         )
     )

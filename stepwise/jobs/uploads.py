@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepwise.functions.text import one_json_value
 from stepwise.functions.people import email_usable, valid_age
 from stepwise.sources.readers import read_table
 
@@ -187,7 +188,7 @@ def quality_report(people: DataFrame, uploads: DataFrame) -> DataFrame:
     the distinct records; everything else is an algebraic aggregate.  The
     report is keyed by upload, and uploads without records get zeros.
     """
-    bad_attrs = F.col("attrs").isNotNull() & F.try_parse_json("attrs").isNull()
+    bad_attrs = F.col("attrs").isNotNull() & one_json_value(F.col("attrs")).isNull()
     rows = people.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("id").isNull()).alias("n_null_id"),

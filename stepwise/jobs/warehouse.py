@@ -283,44 +283,51 @@ def part_name_words(spark: SparkSession, base_dir: str) -> DataFrame:
 PART_NAME_WORDS_SQL = "SELECT p_partkey, unnest(string_split(p_name, ' ')) AS word FROM part"
 
 
-def _doc_join(spark: SparkSession, base_dir: str, how: str, filtered: bool) -> DataFrame:
+def _doc_join(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
     docs = _t(spark, base_dir, "documents").select("doc_id", "lang", "source", "n_chars")
-    if filtered:
-        docs = docs.where(F.col("doc_id") % 2 == 0)
     steps = [{"operation": "Join", "left": "docs", "right": "labels", "on": "doc_id", "how": how, "output": "joined"}]
     return _run(steps, {"docs": docs, "labels": _t(spark, base_dir, "labels")}, "joined")
 
 
 def documents_left_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with their labels, keeping unlabeled documents."""
-    return _doc_join(spark, base_dir, "left", False)
+    return _doc_join(spark, base_dir, "left")
 
 
-def documents_right_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Even-numbered documents matched to every label (right join)."""
-    return _doc_join(spark, base_dir, "right", True)
+def _run_join(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
+    runs = _t(spark, base_dir, "runs").select("template_id", "run_id", "requested_by")
+    steps = [
+        {"operation": "Map", "input": "templates", "new_column": "template_id", "expression": "id", "output": "named"},
+        {"operation": "Select", "input": "named", "columns": ["template_id", "name"], "output": "names"},
+        {"operation": "Join", "left": "runs", "right": "names", "on": "template_id", "how": how, "output": "joined"},
+    ]
+    return _run(steps, {"runs": runs, "templates": _t(spark, base_dir, "templates")}, "joined")
+
+
+def runs_of_all_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every template with its runs, those never run once (right join)."""
+    return _run_join(spark, base_dir, "right")
 
 
-def documents_full_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Even-numbered documents and all labels, matched where possible (full join)."""
-    return _doc_join(spark, base_dir, "full", True)
+def all_runs_and_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All runs and templates, matched where possible (full join)."""
+    return _run_join(spark, base_dir, "full")
 
 
 def labelled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that have a label (semi join)."""
-    return _doc_join(spark, base_dir, "semi", False)
+    return _doc_join(spark, base_dir, "semi")
 
 
 def unlabelled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without a label (anti join)."""
-    return _doc_join(spark, base_dir, "anti", False)
+    return _doc_join(spark, base_dir, "anti")
 
 
 _DOCS = "(SELECT doc_id, lang, source, n_chars FROM documents)"
-_EVEN = "(SELECT doc_id, lang, source, n_chars FROM documents WHERE doc_id % 2 = 0)"
 DOCUMENTS_LEFT_LABELS_SQL = f"SELECT d.doc_id, lang, source, n_chars, quality, toxic FROM {_DOCS} d LEFT JOIN labels l ON d.doc_id = l.doc_id"
-DOCUMENTS_RIGHT_LABELS_SQL = f"SELECT l.doc_id, lang, source, n_chars, quality, toxic FROM {_EVEN} d RIGHT JOIN labels l ON d.doc_id = l.doc_id"
-DOCUMENTS_FULL_LABELS_SQL = f"SELECT coalesce(d.doc_id, l.doc_id) AS doc_id, lang, source, n_chars, quality, toxic FROM {_EVEN} d FULL JOIN labels l ON d.doc_id = l.doc_id"
+RUNS_OF_ALL_TEMPLATES_SQL = "SELECT t.id AS template_id, run_id, requested_by, name FROM runs r RIGHT JOIN templates t ON r.template_id = t.id"
+ALL_RUNS_AND_TEMPLATES_SQL = "SELECT coalesce(template_id, t.id) AS template_id, run_id, requested_by, name FROM runs r FULL JOIN templates t ON r.template_id = t.id"
 LABELLED_DOCUMENTS_SQL = f"SELECT * FROM {_DOCS} d WHERE doc_id IN (SELECT doc_id FROM labels)"
 UNLABELLED_DOCUMENTS_SQL = f"SELECT * FROM {_DOCS} d WHERE doc_id NOT IN (SELECT doc_id FROM labels)"
 
@@ -457,7 +464,7 @@ def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     a row whose start is NULL, so no event is lost.
     """
     steps = [
-        {"operation": "Map", "input": "ev", "new_column": "s", "expression": "session_window(ts, '30 minutes')", "output": "a"},
+        {"operation": "Map", "input": "ev", "new_column": "s", "expression": "session_window(ts, '1799999999 microseconds')", "output": "a"},
         {"operation": "Reduce", "input": "a", "group_by": ["user_id", "s"], "aggregation": {"n": "count(*)"}, "output": "b"},
         {"operation": "Map", "input": "b", "new_column": "start", "expression": "CAST(s.start AS TIMESTAMP_NTZ)", "output": "c"},
         {"operation": "Select", "input": "c", "columns": ["user_id", "start", "n"], "output": "out"},

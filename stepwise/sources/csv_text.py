@@ -2,7 +2,7 @@
 
 Uploaded CSV files are stored whole, one row per file.  Each file is split in
 the JVM with Java regular expressions: records are runs of fields separated
-by commas and ended by LF, CRLF or CR, where a double-quoted field may hold
+by commas and ended by LF or CRLF, where a double-quoted field may hold
 commas, line breaks and doubled quotes.  Quantifiers are possessive, so long
 fields never make the matcher backtrack or recurse deeply.  One file is one
 row, so files spread over tasks like any other table.
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # One field inside a whole file: quoted (ending at a comma or line end) or raw.
-_FILE_FIELD = rf"(?:{_QUOTED}(?=,|\r|\n|\z)|[^,\r\n]*+)"
+_FILE_FIELD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]|\r(?!\n))*+)"
 # One record and its line end; group 1 is the record text.
-RECORD_PATTERN = rf"({_FILE_FIELD}(?:,{_FILE_FIELD})*+)(?:\r\n|\n|\r|\z)"
+RECORD_PATTERN = rf"({_FILE_FIELD}(?:,{_FILE_FIELD})*+)(?:\r?\n|\z)"
 # One field inside a record prefixed with a comma (quoted fields may span
 # lines); group 1 is the field.  Every match consumes its comma, so an empty
 # field never produces an empty match.
@@ -133,7 +133,9 @@ def person_records(files: DataFrame, parsed: DataFrame | None = None) -> tuple[D
     bad = rows.where(F.size("fields") != F.size("header")).select("upload_id", "record_no", "fields")
 
     def field(name: str) -> Column:
-        idx = F.array_position("header", name)
+        # When a header name repeats, its last position wins.
+        back = F.array_position(F.reverse("header"), name)
+        idx = F.when(back > 0, F.size("header") - back + 1).otherwise(0)
         v = F.when(idx > 0, F.try_element_at("fields", idx.cast("int")))
         return F.when(v != "", v)
 
@@ -162,7 +164,7 @@ def column_types(files: DataFrame) -> DataFrame:
     """Inferred type of every column of every file, from all its values.
 
     One row per (upload_id, position): the header name and the narrowest of
-    int, bigint, decimal, double, boolean, timestamp and string that holds
+    int, bigint, decimal, double, boolean, date, timestamp and string that holds
     every non-empty value of the column, as Spark's CSV schema inference
     would choose; ``n_values`` and ``n_empty`` count the column's cells.  The
     per-column decision is an aggregate over exploded cells, so it spreads
@@ -182,22 +184,27 @@ def column_types(files: DataFrame) -> DataFrame:
         .when(v.rlike(r"^[+-]?[0-9]+$"), 2)
         .when(v.try_cast("double").isNotNull(), 3)
         .when(F.lower(v).isin("true", "false"), 4)
-        .when(v.try_cast("timestamp").isNotNull(), 5)
-        .otherwise(6)
+        .when(v.rlike(r"^\d{4}-\d{2}-\d{2}$") & v.try_cast("date").isNotNull(), 5)
+        .when(v.try_cast("timestamp").isNotNull(), 6)
+        .otherwise(7)
     )
-    names = F.array(*[F.lit(n) for n in ["int", "bigint", "decimal(38,0)", "double", "boolean", "timestamp", "string"]])
+    names = F.array(*[F.lit(n) for n in ["int", "bigint", "decimal", "double", "boolean", "date", "timestamp", "string"]])
+    digits = F.length(F.regexp_replace(v, r"^[+-]?0*", ""))
     per_col = cells.groupBy("upload_id", "pos").agg(
         F.max(kind).alias("k"),
         F.min(kind).alias("k_min"),
+        F.max(F.when(kind <= 2, digits)).alias("digits"),
         F.count(F.lit(1)).alias("n_values"),
         F.count_if(~nonempty).alias("n_empty"),
     )
-    # Mixed booleans or timestamps with numbers fall back to string.
-    k = F.when((F.col("k") >= 4) & (F.col("k_min") < F.col("k")), 6).otherwise(F.col("k"))
+    # Dates among timestamps are timestamps; other mixtures with numbers or booleans are strings.
+    mixed = (F.col("k") >= 4) & (F.col("k_min") < F.when(F.col("k") == 6, 5).otherwise(F.col("k")))
+    k = F.when(mixed | ((F.col("k") == 2) & (F.col("digits") > 38)), 7).otherwise(F.col("k"))
+    name = F.element_at(names, (k + 1).cast("int"))
     typed = per_col.select(
         "upload_id",
         "pos",
-        F.coalesce(F.element_at(names, (k + 1).cast("int")), F.lit("string")).alias("data_type"),
+        F.coalesce(F.when(k == 2, F.format_string("decimal(%d,0)", "digits")).otherwise(name), F.lit("string")).alias("data_type"),
         "n_values",
         "n_empty",
     )

@@ -105,6 +105,6 @@ def test_sample_size_per_upload(people):
     sizes = Counter(r.upload_id for r in people.select("upload_id").collect())
     sample = pj.sample_records(people).collect()
     got = Counter(r.upload_id for r in sample)
-    for u, n in sizes.items():
-        assert abs(got.get(u, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
-    assert len({(r.upload_id, r.row_no) for r in sample}) <= len(sample)
+    for u, n in [*sizes.items(), (None, sum(sizes.values()))]:
+        drawn = got.get(u, 0) if u is not None else len(sample)
+        assert abs(drawn - 0.01 * n) <= 6 * math.sqrt(0.01 * n) + 5

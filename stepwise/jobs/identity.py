@@ -90,34 +90,33 @@ def deletion_keys(value: F.Column) -> F.Column:
 def near_duplicates(people: DataFrame) -> DataFrame:
     """Pairs of ids whose cleaned names are at most one edit apart, same city and age.
 
-    Each distinct (id, name, age, city) is indexed under the name and all its
+    Each distinct (name, age, city) is indexed under the name and all its
     one-deletion variants.  Two names within one edit share at least one such
     key, so candidates come from an equi-join on (city, age, key) and are then
-    checked with a bounded Levenshtein distance.
+    checked with a bounded Levenshtein distance.  Only the pairs of names that
+    pass are expanded to the ids that have them.
     """
     name = full_clean(clean_text(F.col("first_name")), clean_text(F.col("last_name")))
     # Materialized once: both sides of the self-join read it, and the name
     # cleaning (Python) must not run once per side.
-    values = (
+    people = (
         people.where(F.col("id").isNotNull() & F.col("city").isNotNull() & valid_age(F.col("age")))
         .select("id", name.alias("name"), "age", "city")
         .where(F.col("name").isNotNull())
         .distinct()
         .checkpoint()
     )
-    keyed = values.select("id", "name", "age", "city", F.explode(deletion_keys(F.col("name"))).alias("key"))
-    a = keyed.select(F.col("id").alias("id_a"), F.col("name").alias("name_a"), "age", "city", "key")
-    b = keyed.select(F.col("id").alias("id_b"), F.col("name").alias("name_b"), "age", "city", "key")
+    facts = ["name", "age", "city"]
+    keyed = people.select(*facts).distinct().select(*facts, F.explode(deletion_keys(F.col("name"))).alias("key"))
+    other = keyed.withColumnRenamed("name", "other")
     # Both sides are the same large table: a sort-merge join spills if a key
     # is hot, where a broadcast would copy the whole table to every task.
-    cand = a.hint("merge").join(b, ["city", "age", "key"]).where(F.col("id_a") < F.col("id_b"))
-    dist = F.levenshtein("name_a", "name_b", 1)
-    return (
-        cand.select("id_a", "id_b", dist.alias("distance"))
-        .where(F.col("distance") >= 0)
-        .groupBy("id_a", "id_b")
-        .agg(F.min("distance").cast("int").alias("distance"))
-    )
+    close = keyed.hint("merge").join(other, ["city", "age", "key"]).select(*facts, "other").distinct()
+    close = close.withColumn("distance", F.levenshtein("name", "other", 1)).where(F.col("distance") >= 0)
+    a = people.withColumnRenamed("id", "id_a").join(close, facts)
+    b = people.select(F.col("id").alias("id_b"), F.col("name").alias("other"), "age", "city")
+    pairs = a.join(b, ["other", "age", "city"]).where(F.col("id_a") < F.col("id_b"))
+    return pairs.groupBy("id_a", "id_b").agg(F.min("distance").cast("int").alias("distance"))
 
 
 def near_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -205,12 +205,33 @@ FROM d GROUP BY run_id
 """
 
 
+def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, median) with the middle two values averaged, for groups of any size.
+
+    A quantile sketch brackets the middle of each group; the values below the
+    bracket are only counted, and those inside it are counted by value, so no
+    buffer holds a whole group.
+    """
+    rows = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value)
+    near = F.percentile_approx(value, [0.495, 0.505], 1000)
+    ends = rows.groupBy(group).agg(near.alias("ends"), F.count(F.lit(1)).alias("n"))
+    placed = rows.join(ends, group)
+    below = F.col(value) < F.col("ends")[0]
+    inside = ~below & (F.col(value) <= F.col("ends")[1])
+    counts = placed.where(below | inside).groupBy(group, F.when(inside, F.col(value)).alias("v")).agg(F.count(F.lit(1)).alias("c"), F.first("n").alias("n"))
+    upto = Window.partitionBy(group).orderBy(F.col("v").asc_nulls_first())
+    ranked = counts.withColumn("upto", F.sum("c").over(upto)).where("v IS NOT NULL")
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    return ranked.groupBy(group).agg(
+        ((F.min(F.when(F.col("upto") >= low, F.col("v"))) + F.min(F.when(F.col("upto") >= high, F.col("v")))) / 2).alias("median")
+    )
+
+
 def usage_report(templates: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
     """Per template: runs, outcomes, median successful duration, last run.
 
     Run states are computed per run first, then joined to runs (both keyed by
-    run id) and aggregated per template.  The exact median keeps the distinct
-    durations of a template in its aggregation buffer.
+    run id) and aggregated per template.
     """
     states = run_states(events).select(
         "run_id",
@@ -224,13 +245,13 @@ def usage_report(templates: DataFrame, runs: DataFrame, events: DataFrame) -> Da
         F.count_if(outcome == "succeeded").alias("n_succeeded"),
         F.count_if(outcome == "failed").alias("n_failed"),
         F.count_if(outcome == "running").alias("n_running"),
-        F.percentile(F.when(outcome == "succeeded", F.col("secs")), F.lit(0.5)).alias("median_secs"),
         F.max("requested_at").alias("last_run"),
     )
     zero = F.lit(0).cast("bigint")
+    medians = exact_medians(per_run.where(outcome == "succeeded"), "template_id", "secs").withColumnRenamed("median", "median_secs")
     return (
         templates.select("id", "name")
-        .join(agg.withColumnRenamed("template_id", "id"), "id", "left")
+        .join(agg.join(medians, "template_id", "left").withColumnRenamed("template_id", "id"), "id", "left")
         .select(
             "id",
             "name",
@@ -274,34 +295,29 @@ def template_usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def concurrency_peaks(events: DataFrame) -> DataFrame:
     """Per day, the most runs executing at once at any run start of that day.
 
-    A run's span is [first ts, last ts].  Each day is swept on its own: the
-    day's starts add one, runs carried in from earlier days add one at the
-    day's start, and the day's ends subtract one just after their time.  A
-    running sum over a range frame (starts before ends at equal times) gives
-    the number of spans containing each start.  The sweep is partitioned by
-    day, so no single task sees the whole log.
+    A run's span is [first ts, last ts].  Each minute is swept on its own: its
+    starts add one, its ends subtract one just after their time, and the runs
+    that began earlier and still run enter as one number, a running total of
+    starts and ends by minute.  So a task holds no more than a minute's runs,
+    and the running total has a row per minute.
     """
     spans = events.groupBy("run_id").agg(F.min("ts").alias("s"), F.max("ts").alias("e"))
-    starts = spans.select(
-        F.to_date("s").alias("day"), F.col("s").alias("t"), F.lit(0).alias("kind"), F.lit(1).alias("delta")
-    )
-    ends = spans.select(
-        F.to_date("e").alias("day"), F.col("e").alias("t"), F.lit(1).alias("kind"), F.lit(-1).alias("delta")
-    )
-    carried = (
-        spans.where(F.to_date("e") > F.to_date("s"))
-        .select(F.explode(F.sequence(F.date_add(F.to_date("s"), 1), F.to_date("e"))).alias("day"))
-        .select("day", F.col("day").cast("timestamp_ntz").alias("t"), F.lit(2).alias("kind"), F.lit(1).alias("delta"))
-    )
-    sweep = starts.unionByName(ends).unionByName(carried)
-    # Carried-in spans and starts count before ends at the same instant.
-    order_key = _micros("t") * 2 + F.when(F.col("kind") == 1, 1).otherwise(0)
-    w = Window.partitionBy("day").orderBy("k").rangeBetween(Window.unboundedPreceding, 0)
-    running = sweep.withColumn("k", order_key).withColumn("active", F.sum("delta").over(w))
+    events_of = [(F.col("s"), 0, 1), (F.col("e"), 1, -1)]
+    changes = [spans.select(t.alias("t"), F.lit(late).alias("late"), F.lit(delta).alias("delta")) for t, late, delta in events_of]
+    sweep = changes[0].unionByName(changes[1]).withColumn("minute", F.date_trunc("minute", "t"))
+    # At the same instant starts count before ends.
+    inside = Window.partitionBy("minute").orderBy(_micros("t") * 2 + F.col("late")).rangeBetween(Window.unboundedPreceding, 0)
+    running = sweep.withColumn("active", F.sum("delta").over(inside))
+    minutes = sweep.groupBy("minute").agg(F.sum("delta").alias("change"))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = minutes.select("minute", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
     return (
-        running.where(F.col("kind") == 0)
-        .groupBy("day")
-        .agg(F.max("active").cast("bigint").alias("peak"), F.count(F.lit(1)).alias("n_runs"))
+        running.where(F.col("late") == 0)
+        .groupBy("minute")
+        .agg(F.max("active").alias("peak"), F.count(F.lit(1)).alias("n"))
+        .join(carried, "minute")
+        .groupBy(F.to_date("minute").alias("day"))
+        .agg(F.max(F.col("peak") + F.col("carried")).cast("bigint").alias("peak"), F.sum("n").alias("n_runs"))
     )
 
 

@@ -35,11 +35,22 @@ FROM runs LEFT JOIN templates ON runs.template_id = templates.id
 """
 
 
-def templates_right_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every template with each run that used it; unused templates once."""
+def _matched(spark: SparkSession, base_dir: str, lone_runs: bool) -> DataFrame:
+    """Runs with their template, templates never run and, if asked for, runs without a template.
+
+    One template has a large share of the runs.  Spark splits such a key in an
+    inner join but not on the optional side of an outer one, so the unmatched
+    rows come from joins of their own.
+    """
     t = _templates(spark, base_dir).select(F.col("id").alias("template_id"), "name")
     r = _runs(spark, base_dir).select("template_id", "run_id", "requested_at")
-    return r.join(t, "template_id", "right").select("template_id", "run_id", "requested_at", "name")
+    out = r.join(t, "template_id").unionByName(t.join(r, "template_id", "left_anti"), allowMissingColumns=True)
+    return out.unionByName(r.join(t, "template_id", "left_anti"), allowMissingColumns=True) if lone_runs else out
+
+
+def templates_right_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every template with each run that used it; unused templates once."""
+    return _matched(spark, base_dir, lone_runs=False)
 
 
 TEMPLATES_RIGHT_RUNS_SQL = """
@@ -50,9 +61,7 @@ FROM runs RIGHT JOIN templates ON runs.template_id = templates.id
 
 def runs_full_templates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full outer match of runs and templates, key coalesced."""
-    t = _templates(spark, base_dir).select(F.col("id").alias("template_id"), "name")
-    r = _runs(spark, base_dir).select("template_id", "run_id")
-    return r.join(t, "template_id", "full").select("template_id", "run_id", "name")
+    return _matched(spark, base_dir, lone_runs=True).select("template_id", "run_id", "name")
 
 
 RUNS_FULL_TEMPLATES_SQL = """

@@ -39,8 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder path under the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/stepwise/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder path under the checkpoint root for one job run.
+
+    Its parent is made here and removed when the session's JVM ends in an orderly way, since
+    results that are still in use may read from it until then.
+    """
+    path = f"{checkpoint_root(spark)}/stepwise/{label}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    return f"{path}/data"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stepwise.operators.skew import skew_split_join
 from stepwise.session import checkpoint_root, scratch_dir
 from stepwise.sources.readers import read_table
+from stepwise.sources.versions import finished_versions
 
 PERSON_VALUES = ["first_name", "last_name", "age", "email", "city", "tags", "attrs", "updated_at"]
 
@@ -162,35 +163,25 @@ def upsert_master(spark: SparkSession, root: str, people: DataFrame, batch: Data
     ``batch`` holds uploads rows that all come after every upload merged
     before (in upload order).
 
-    The master is kept as numbered versions ``root/master/v=<n>`` with the
-    merged upload ids in ``root/merged``.  Uploads merged before are skipped,
-    so rerunning a merge changes nothing.  Returns the new master.
+    The master is kept as numbered versions ``root/v=<n>``, each with the
+    people and the ids of all uploads merged so far.  The ids are written
+    last; a version without them was interrupted and is written again.
+    Uploads merged before are skipped, so rerunning a merge changes nothing.
+    Returns the new master.
     """
     checkpoint_root(spark)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = root_path.getFileSystem(conf)
-    versions = []
-    master_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/master")
-    if fs.exists(master_dir):
-        versions = sorted(
-            int(s.getPath().getName().split("=")[1])
-            for s in fs.listStatus(master_dir)
-            if s.getPath().getName().startswith("v=")
-        )
-    master = spark.read.parquet(f"{root}/master/v={versions[-1]}") if versions else None
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/merged")):
-        batch = batch.join(spark.read.parquet(f"{root}/merged"), "upload_id", "left_anti")
-    batch = batch.select("upload_id", "uploaded_at").checkpoint()
+    finished = finished_versions(spark, root, "merged/_SUCCESS")
+    last = f"{root}/v={finished[-1]}" if finished else None
+    master = spark.read.parquet(f"{last}/people") if last else None
+    merged = spark.read.parquet(f"{last}/merged") if last else batch.select("upload_id").limit(0)
+    batch = batch.join(merged, "upload_id", "left_anti").select("upload_id", "uploaded_at").checkpoint()
     if batch.isEmpty() and master is not None:
         return master
     cands = upload_candidates(people.join(batch.select("upload_id"), "upload_id", "left_semi"), batch)
-    new = merge_into_master(master, cands)
-    n = versions[-1] + 1 if versions else 1
-    new.write.parquet(f"{root}/master/v={n}")
-    batch.select("upload_id").write.mode("append").parquet(f"{root}/merged")
-    return spark.read.parquet(f"{root}/master/v={n}")
+    version = f"{root}/v={finished[-1] + 1 if finished else 1}"
+    merge_into_master(master, cands).write.mode("overwrite").parquet(f"{version}/people")
+    merged.unionByName(batch.select("upload_id")).write.mode("overwrite").parquet(f"{version}/merged")
+    return spark.read.parquet(f"{version}/people")
 
 
 def upsert_people_master(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,20 +212,21 @@ def version_pairs(uploads: DataFrame) -> DataFrame:
 
 def change_capture(people: DataFrame, uploads: DataFrame) -> DataFrame:
     """Ids inserted, deleted or updated between consecutive versions of a path."""
+    checkpoint_root(people.sparkSession)
     compared = ["first_name", "last_name", "age", "email", "city", "attrs"]
+    pairs = version_pairs(uploads).checkpoint()
+    versions = pairs.select(F.explode(F.array("old_upload_id", "new_upload_id")).alias("upload_id")).distinct()
+    # Written once: both sides of the comparison read it.
     reps = (
         people.where(F.col("id").isNotNull())
+        .join(versions, "upload_id", "left_semi")
         .groupBy("upload_id", "id")
         .agg(F.max(F.struct("row_no", *compared)).alias("r"))
         .select("upload_id", "id", F.struct(*[F.col(f"r.{c}").alias(c) for c in compared]).alias("v"))
+        .checkpoint()
     )
-    pairs = version_pairs(uploads)
-    old = skew_split_join(
-        reps.withColumnRenamed("upload_id", "old_upload_id"), pairs, "old_upload_id", "inner"
-    ).select("path", "old_upload_id", "new_upload_id", "id", F.col("v").alias("old_v"))
-    new = skew_split_join(
-        reps.withColumnRenamed("upload_id", "new_upload_id"), pairs, "new_upload_id", "inner"
-    ).select("new_upload_id", "id", F.col("v").alias("new_v"))
+    old = reps.withColumnRenamed("upload_id", "old_upload_id").join(pairs, "old_upload_id").select("new_upload_id", "id", F.col("v").alias("old_v"))
+    new = reps.withColumnRenamed("upload_id", "new_upload_id").join(pairs, "new_upload_id").select("new_upload_id", "id", F.col("v").alias("new_v"))
     both = old.join(new, ["new_upload_id", "id"], "full").join(
         pairs.select(F.col("path").alias("p2"), F.col("old_upload_id").alias("o2"), "new_upload_id"),
         "new_upload_id",

@@ -6,7 +6,7 @@ import os
 import duckdb
 from pyspark.sql import functions as F
 
-from stepwise.jobs import csv_uploads, people, runs, templates, warehouse
+from stepwise.jobs import changes, csv_uploads, people, runs, templates, warehouse
 from stepwise.plans.catalog import parse_templates
 from stepwise.sources.csv_text import records_as_maps
 from stepwise.sources.readers import read_table
@@ -88,3 +88,20 @@ def test_white_space_of_every_kind_is_trimmed(spark):
     from stepwise.functions.people import email_domain
 
     assert rows.select(email_domain(F.col("email"))).first()[0] == "example.org"
+
+
+def test_drift_between_versions_of_a_file(spark):
+    # Three versions of one upload, made up for the test.
+    texts = ["id,Name,age\n1,a,3\n", "ID,age,city\n1,x,Oslo\n", "id,age,city\n2,y,Voss\n"]
+    files = spark.createDataFrame(list(enumerate(texts)), "upload_id long, content string")
+    uploads = spark.createDataFrame([(i, "f.csv", dt.datetime(2024, 1, 1 + i)) for i in range(4)], "upload_id long, path string, uploaded_at timestamp_ntz")
+    found = sorted(tuple(r)[1:] for r in changes.schema_drift(files, uploads).collect())
+    assert found == [(0, 1, "age", "retyped", "int", "string"), (0, 1, "city", "added", None, "string"), (0, 1, "name", "removed", "string", None)]
+
+
+def test_erasing_logs_what_it_removed_and_is_done_once(spark, data_root, tmp_path):
+    people_rows, uploads = (read_table(spark, os.path.join(data_root, "odd"), t) for t in ("people", "uploads"))
+    left = changes.erase_withdrawn(people_rows, uploads, str(tmp_path / "a"), str(tmp_path / "log"))
+    log = {r.id: r.n_removed for r in spark.read.parquet(str(tmp_path / "log")).collect()}
+    assert log and sum(log.values()) == people_rows.count() - left.count()
+    assert changes.erase_withdrawn(left, uploads, str(tmp_path / "b"), str(tmp_path / "log2")).count() == left.count()

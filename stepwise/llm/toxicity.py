@@ -85,6 +85,20 @@ def vocabulary_uses(vocabulary: np.ndarray) -> Callable[[str | Column], Column]:
     return uses
 
 
+def texts_with_terms(vocabulary: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function of a task's texts: in how many of them each of the vocabulary's terms occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(vocabulary), np.int64)
+        for batch in batches:
+            for _, texts in slices(batch.column(0)):
+                total += np.bincount(uses_of(texts, vocabulary)[1], minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["term", "n"])
+
+    return count
+
+
 def weights(rows: np.ndarray, which: np.ndarray, counts: np.ndarray, rarity: np.ndarray, n: int) -> np.ndarray:
     """TF-IDF weights of length one for each of n texts."""
     found = (1 + np.log(counts)) * rarity[which]
@@ -168,8 +182,8 @@ def fit(texts: DataFrame, text: str, labels: DataFrame, label: str, key: str, pe
     vocabulary = np.sort(np.array([r["term"] for r in top.collect()], np.int64).view(np.uint64))
     uses = vocabulary_uses(vocabulary)
     spread = np.zeros(len(vocabulary))
-    everywhere = texts.select(F.explode(uses(letters(text))).alias("use")).groupBy("use.term").count()
-    for term, count in everywhere.collect():
+    everywhere = texts.select(letters(text).alias("text")).mapInArrow(texts_with_terms(vocabulary), "term int, n long")
+    for term, count in everywhere.groupBy("term").agg(F.sum("n")).collect():
         spread[term] = count
     rarity = np.log(1 + (texts.count() + 1) / (spread + 1))
 

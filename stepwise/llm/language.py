@@ -170,7 +170,7 @@ def identify_with(model: LanguageModel) -> Callable[[str | Column], Column]:
         names = np.array([*model.languages, "und"], object)
         for column in batches:
             best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
-            for row, texts in slices(column, 4 << 20) if model.languages else ():
+            for row, texts in slices(column) if model.languages else ():
                 starts, ends, word = stretches(*texts.words)
                 if not len(starts):
                     continue
@@ -186,4 +186,6 @@ def identify_with(model: LanguageModel) -> Callable[[str | Column], Column]:
                 score[row + filled] = 1 / share.sum(axis=1)
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
 
-    return lambda text: identify(letters(text))
+    # So marked, Spark does not repeat the work when a filter reads the result.
+    once = identify.asNondeterministic()
+    return lambda text: once(letters(text))

@@ -129,7 +129,8 @@ def plain_words(text: str | Column) -> Column:
             plain.append(b" ".join(words).decode())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(plain, pa.string())], ["n", "text"])
 
-    return split(text)
+    # So marked, Spark does not repeat the work when a filter reads the result.
+    return split.asNondeterministic()(text)
 
 
 def repeated_passages(rows: DataFrame, key: str, text: str, size: int = 20) -> DataFrame:

@@ -112,6 +112,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, Text
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, Texts(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(values: list[str | None]) -> Texts:

@@ -24,9 +24,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 #: Normalised words, and runs of text as written, whose ids a worker remembers before it starts afresh.
@@ -36,9 +36,6 @@ CACHED_WORDS, CACHED_RUNS = 500_000, 250_000
 PLACE_BITS = 40
 PLACE = (1 << PLACE_BITS) - 1
 
-#: Rows whose token strings are put together at once.
-DECODED_ROWS = 256
-
 #: Unicode white space by code point; a text can be cut there before it is normalised.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 RUNS = re.compile(f"[^{''.join(map(chr, WHITE_SPACE))}]+")
@@ -178,25 +175,15 @@ def decode_with(path: str) -> Callable[[str | Column], Column]:
 
     The vocabulary's strings are put together in order, with the blank that
     separates the tokens of a vocabulary without a decoder.  Null gives an
-    empty text; ids outside the vocabulary are left out.
+    empty text; ids outside the vocabulary are left out.  Spark does this
+    itself, with the vocabulary as a constant.
     """
     doc = json.loads(read_spec(path))
     strings = {i: s for s, i in doc["model"]["vocab"].items()} | {t["id"]: t["content"] for t in doc["added_tokens"]}
-    table = [strings.get(i) for i in range(max(strings) + 1)]
-
-    @arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab = pa.array(table, pa.string())
-        for column in batches:
-            texts = [pa.array([], pa.string())]
-            for at in range(0, len(column), DECODED_ROWS):
-                ids = column.slice(at, DECODED_ROWS)
-                rows, flat = pc.list_parent_indices(ids), ids.flatten()
-                known = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(table))), False)
-                if not pc.all(known).as_py():
-                    rows, flat = rows.filter(known), flat.filter(known)
-                ends = np.searchsorted(rows.to_numpy(), np.arange(len(ids) + 1)).astype(np.int32)
-                texts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), vocab.take(flat)), " "))
-            yield pa.concat_arrays(texts)
+    table = F.split(F.lit("\0".join(strings.get(i, "") for i in range(max(strings) + 1))), "\0")
+
+    def decode(ids: str | Column) -> Column:
+        pieces = F.transform(ids, lambda i: F.nullif(F.get(table, i), F.lit("")))
+        return F.coalesce(F.array_join(pieces, " "), F.lit(""))
 
     return decode

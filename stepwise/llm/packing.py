@@ -1,19 +1,23 @@
 """Training sequences packed with documents that resemble each other.
 
-Documents are cut into tokens where they are stored.  Every few hundred of
-them share a BM25 inverted index over their tokens.  A seed document that has
-not been used asks the index for its neighbours, and those still unused fill
-the rest of its window, nearest first; what does not fit stays for a later
+Documents are cut into tokens where they are stored, and then sorted by
+content over the whole table: a tree of cuts, learned from a sample, puts
+documents with similar BM25 weights side by side.  Every few thousand
+neighbours in this order share an inverted index over their tokens, weighted
+by how rare each token is in the whole table.  A seed document that has not
+been used asks the index for its neighbours, and those still unused fill the
+rest of its window, nearest first; what does not fit stays for a later
 window.  So every window but a task's last is full, and the last is written
 as sequences of lengths that are powers of two, which need no padding.
 
 Null and empty texts are documents of the end token alone.  Every token lies
 in exactly one piece; repeated keys are packed as documents of their own, and
-ties go to the document that was read first.
+ties go to the document that comes first in the order by content.
 """
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,15 +26,126 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stepwise.llm.bpe import encoder, read_spec
+from stepwise.llm.tables import stored
+from stepwise.llm.text import mixed
 
 #: Documents that share an index, and tokens at which it is closed earlier.
-SHARD_DOCUMENTS, SHARD_TOKENS = 600, 1 << 21
+SHARD_DOCUMENTS, SHARD_TOKENS = 4000, 1 << 22
+#: Documents from which the order by content is learned, and about how many of them no cut parts.
+SAMPLE, LEAF = 20_000, 4
+#: Random directions on which the weights of a document are summed up.
+DIRECTIONS = 64
+#: Tokens worked on at once, unless one document has more.
+AT_ONCE = 1 << 20
 #: BM25's saturation and length constants.
 K1, B = 1.2, 0.75
 
 
+def to_bytes(ids: np.ndarray) -> bytes:
+    """Ids as bytes, all lowest ones first, so that the zeros of the highest compress well."""
+    return ids.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+def portions(column: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The ids of a column's documents, some at a time."""
+    some, tokens = [], 0
+    for value in column:
+        some.append(from_bytes(value.as_py()))
+        tokens += len(some[-1])
+        if tokens >= AT_ONCE:
+            yield some
+            some, tokens = [], 0
+    if some:
+        yield some
+
+
+def uses_of(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(documents, tokens, counts) of the different tokens of each document, in order."""
+    tokens, document = np.concatenate([np.sort(x) for x in ids]), np.repeat(np.arange(len(ids)), [len(x) for x in ids])
+    first = np.flatnonzero(np.r_[True, (tokens[1:] != tokens[:-1]) | (document[1:] != document[:-1])])
+    return document[first], tokens[first], np.diff(np.r_[first, len(tokens)])
+
+
+@dataclass
+class Weights:
+    """BM25 weights by the whole table's counts: each token's rarity, and the mean length."""
+
+    rarity: np.ndarray
+    length: float
+
+    @classmethod
+    def counted(cls, spread: np.ndarray, n: int, length: float) -> Weights:
+        """From the number of documents, of n, that have each token."""
+        return cls(np.maximum(np.log((n - spread + 0.5) / (spread + 0.5)), 0), length)
+
+    def of(self, tokens: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return self.rarity[tokens] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes / self.length))
+
+    def sketches(self, ids: list[np.ndarray]) -> np.ndarray:
+        """The documents' weights on random directions, at length one, so that similar documents lie close."""
+        document, tokens, counts = uses_of(ids)
+        weight = self.of(tokens, counts, np.array([len(x) for x in ids])[document]).astype(np.float32)
+        edges, along = np.searchsorted(document, np.arange(len(ids) + 1)), directions(len(self.rarity))
+        out = np.stack([weight[a:b] @ along[tokens[a:b]] for a, b in zip(edges, edges[1:], strict=False)])
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+@functools.lru_cache(maxsize=1)
+def directions(vocabulary: int) -> np.ndarray:
+    """For each token a fixed random sign in every direction."""
+    bits = mixed(np.arange(1, vocabulary + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return np.unpackbits(bits.view(np.uint8).reshape(-1, 8), axis=1)[:, :DIRECTIONS].astype(np.float32) * 2 - 1
+
+
+@dataclass
+class Order:
+    """A balanced tree of cuts through the sketches; node i has the nodes 2i + 1 and 2i + 2 below it."""
+
+    planes: np.ndarray
+    cuts: np.ndarray
+    centres: np.ndarray  # of each leaf
+
+    @classmethod
+    def learned(cls, x: np.ndarray) -> Order:
+        """Cut the sample in halves, each time between its two most different parts."""
+        inner = (1 << max(0, (len(x) // LEAF).bit_length() - 1)) - 1
+        planes, cuts, centres = np.zeros((inner, DIRECTIONS), np.float32), np.zeros(inner, np.float32), np.zeros((inner + 1, DIRECTIONS), np.float32)
+        rows = {0: np.arange(len(x))}
+        for node in range(2 * inner + 1):
+            mine = x[rows[node]]
+            if node >= inner:
+                centres[node - inner] = mine.mean(axis=0) if len(mine) else 0
+                continue
+            if len(mine):
+                a = mine[np.argmin(mine @ mine[0])]
+                b = mine[np.argmin(mine @ a)]
+                for _ in range(6):
+                    side = mine @ (a - b) > 0
+                    if side.all() or not side.any():
+                        break
+                    a, b = (m / max(np.linalg.norm(m), 1e-9) for m in (mine[side].mean(axis=0), mine[~side].mean(axis=0)))
+                planes[node] = a - b
+                cuts[node] = np.median(mine @ planes[node])
+            side = mine @ planes[node] > cuts[node]
+            rows[2 * node + 1], rows[2 * node + 2] = rows[node][~side], rows[node][side]
+        return cls(planes, cuts, centres)
+
+    def places(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each sketch's leaf, and its place there: on which side of the leaf's centre it lies in every direction."""
+        node = np.zeros(len(x), int)
+        while len(x) and node[0] < len(self.planes):
+            node = 2 * node + 1 + ((x * self.planes[node]).sum(axis=1) > self.cuts[node])
+        leaf = node - len(self.planes)
+        return leaf, np.packbits(x > self.centres[leaf], axis=1).view(np.int64).ravel()
+
+
 @dataclass
 class Document:
     key: object
@@ -45,11 +160,12 @@ class Document:
 class Index:
     """A BM25 inverted index over a shard's documents.
 
+    Weights are those of the whole table, if given, or else of the shard.
     Tokens found in half of the documents or more have no weight in BM25, so
-    their postings are left out.
+    their postings are not read.
     """
 
-    def __init__(self, documents: list[Document], vocabulary: int):
+    def __init__(self, documents: list[Document], vocabulary: int, weights: Weights | None = None):
         n, sizes = len(documents), np.array([len(d.ids) for d in documents])
         pairs = np.concatenate([d.ids.astype(np.int64) * n + i for i, d in enumerate(documents)])
         pairs.sort()
@@ -57,9 +173,9 @@ class Index:
         uses, pairs = np.diff(np.r_[first, len(pairs)]), pairs[first]
         token, self.document = pairs // n, pairs % n
         self.begin = np.searchsorted(token, np.arange(vocabulary + 1))
-        spread = np.diff(self.begin)
-        self.rarity = np.maximum(np.log((n - spread + 0.5) / (spread + 0.5)), 0)
-        self.weight = self.rarity[token] * uses * (K1 + 1) / (uses + K1 * (1 - B + B * sizes[self.document] / sizes.mean()))
+        weights = weights or Weights.counted(np.diff(self.begin), n, sizes.mean())
+        self.rarity = weights.rarity
+        self.weight = weights.of(token, uses, sizes[self.document])
 
     def neighbours(self, document: Document, n: int) -> np.ndarray:
         """All documents of the shard, the most similar first."""
@@ -70,7 +186,7 @@ class Index:
         return np.argsort(-np.bincount(self.document[at], self.weight[at], n), kind="stable")
 
 
-def full_windows(documents: list[Document], window: int, vocabulary: int) -> Iterator[list[tuple[Document, int, int]]]:
+def full_windows(documents: list[Document], window: int, weights: Weights) -> Iterator[list[tuple[Document, int, int]]]:
     """Take full windows from the documents, as lists of (document, start, length)."""
 
     def take(d: Document, most: int) -> tuple[Document, int, int]:
@@ -84,7 +200,7 @@ def full_windows(documents: list[Document], window: int, vocabulary: int) -> Ite
             pieces, room = [take(seed, window)], window
             room -= pieces[0][2]
             if room:
-                index = index or Index(documents, vocabulary)
+                index = index or Index(documents, len(weights.rarity), weights)
                 for i in index.neighbours(seed, len(documents)):
                     if documents[i].left:
                         pieces.append(take(documents[i], room))
@@ -112,6 +228,68 @@ def last_windows(documents: list[Document], window: int) -> Iterator[list[tuple[
                 pieces = []
 
 
+def encoded(documents: DataFrame, key: str, text: str, vocabulary: str, end: int) -> DataFrame:
+    """(key, row, ids): each document's ids with the end token, as bytes, under a number of its own."""
+    spec = read_spec(vocabulary)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, last, row = encoder(spec), np.uint32(end).tobytes(), TaskContext.get().partitionId() << 33
+        for batch in batches:
+            ids, begin, size = [], 0, 0
+            for i, value in enumerate(batch.column(1), 1):
+                ids.append(to_bytes(np.frombuffer(encode.encode(value.as_py() or "") + last, np.uint32)))
+                size += len(ids[-1])
+                if size >= 4 * AT_ONCE or i == len(batch):
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(ids)), pa.array(range(row, row + len(ids))), pa.array(ids, pa.binary())], [key, "row", "ids"])
+                    row, begin, ids, size = row + len(ids), i, [], 0
+            pa.default_memory_pool().release_unused()
+
+    return documents.select(key, text).mapInArrow(encode, f"`{key}` {documents.schema[key].dataType.simpleString()}, row long, ids binary")
+
+
+def table_weights(ids: DataFrame) -> tuple[Weights, int]:
+    """BM25 weights by the counts of all documents, and the number of documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spread = np.zeros(0, np.int64)
+        for batch in batches:
+            for some in portions(batch.column(0)):
+                more = np.bincount(uses_of(some)[1])
+                spread = np.pad(spread, (0, max(0, len(more) - len(spread))))
+                spread[: len(more)] += more
+        used = np.flatnonzero(spread)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(spread[used])], ["token", "n"])
+
+    n, size = ids.agg(F.count("*"), F.sum(F.octet_length("ids"))).first()
+    found = ids.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    spread = np.zeros(int(found["token"].max()) + 1 if n else 1)
+    spread[found["token"]] = found["n"]
+    return Weights.counted(spread, n, (size or 0) / 4 / max(n, 1)), n
+
+
+def by_content(ids: DataFrame, weights: Weights, n: int) -> DataFrame:
+    """The documents sorted by content over all tasks; equal ones may be dealt to several tasks."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in portions(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in weights.sketches(some)], pa.binary())], ["sketch"])
+
+    few = ids.where(F.pmod(F.xxhash64(F.lit("order"), "row"), F.lit(1 << 30)) < min(1.0, SAMPLE / max(n, 1)) * (1 << 30))
+    found = few.select("ids").mapInArrow(sketch, "sketch binary").collect()
+    order = Order.learned(np.frombuffer(b"".join(sorted(bytes(r[0]) for r in found)), np.float32).reshape(-1, DIRECTIONS))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = [weights.sketches(some) for some in portions(batch.column("ids"))]
+            leaf, side = order.places(np.concatenate(x) if x else np.zeros((0, DIRECTIONS), np.float32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf), pa.array(side)], [*batch.schema.names, "leaf", "side"])
+
+    key = ids.schema[0]
+    placed = ids.mapInArrow(place, f"`{key.name}` {key.dataType.simpleString()}, row long, ids binary, leaf long, side long")
+    return placed.repartitionByRange("leaf", "side", "row").sortWithinPartitions("leaf", "side", "row")
+
+
 def pack(documents: DataFrame, key: str, text: str, vocabulary: str, end: int, window: int = 4096, with_ids: bool = False) -> DataFrame:
     """One row per piece of a document: where it begins, and its place in a sequence.
 
@@ -119,16 +297,15 @@ def pack(documents: DataFrame, key: str, text: str, vocabulary: str, end: int, w
     as little-endian 32-bit numbers), ``doc_tokens`` (with the end token),
     ``sequence_id``, ``offset`` and, if asked for, the ``ids`` themselves.
     """
-    spec = read_spec(vocabulary)
     kind = documents.schema[key].dataType.simpleString()
     columns = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = f"`{key}` {kind}, " + ", ".join(f"{c} long" for c in columns) + (", ids array<int>" if with_ids else "")
+    ids = stored(encoded(documents, key, text, vocabulary, end).toDF("key", "row", "ids"), "token-ids")
+    weights, n = table_weights(ids)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(spec)
-        size = max(*encode.inner, *encode.last, *(new for _, new in encode.merges.values()), end, *(int.from_bytes(x, "little") for x in encode.special.values())) + 1
         sequence = TaskContext.get().partitionId() << 33
-        last, shard, tokens = np.uint32(end).tobytes(), [], 0
+        shard, tokens = [], 0
 
         def rows(windows: Iterator[list[tuple[Document, int, int]]], keys: pa.DataType) -> Iterator[pa.RecordBatch]:
             nonlocal sequence
@@ -148,14 +325,14 @@ def pack(documents: DataFrame, key: str, text: str, vocabulary: str, end: int, w
         for batch in batches:
             keys = batch.schema.field(0).type
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                shard.append(Document(name, np.frombuffer(encode.encode(value.as_py() or "") + last, np.uint32)))
+                shard.append(Document(name, from_bytes(value.as_py())))
                 tokens += len(shard[-1].ids)
                 if len(shard) >= SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
-                    yield from rows(full_windows(shard, window, size), keys)
+                    yield from rows(full_windows(shard, window, weights), keys)
                     shard = [d for d in shard if d.left]
                     tokens = sum(d.left for d in shard)
-        yield from rows(full_windows(shard, window, size), keys)
+        yield from rows(full_windows(shard, window, weights), keys)
         yield from rows(last_windows(shard, window), keys)
         pa.default_memory_pool().release_unused()
 
-    return documents.select(key, text).mapInArrow(packed, schema)
+    return by_content(ids, weights, n).select("key", "ids").mapInArrow(packed, schema)

@@ -1,6 +1,7 @@
 """Encoding, packing, repeats, near-duplicates and sharding against brute force."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -140,3 +141,15 @@ def test_empty_tables_give_empty_results(spark, vocabulary):
     assert repeats.repeated_passages(empty, "id", "text").count() == 0
     assert minhash.near_texts(empty, "id", "text").count() == 0
     assert sharding.assign_shards(empty, F.xxhash64("text"), F.lit(1), "id", 4).count() == 0
+
+
+def test_similar_documents_share_windows_wherever_they_are_stored(spark, vocabulary):
+    """Made-up texts on 40 subjects, dealt out so that no two neighbours in the table share one."""
+    subjects = [[f"{a}{b}" for b in "lake moon fish iron corn wolf".split()] for a in "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zy bra cle dri flo gru sha ste tri pla kno".split()]
+    rows = [(i, " ".join(random.Random(i).choices(subjects[i % len(subjects)], k=40))) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "id long, text string").repartitionByRange(8, "id")
+    windows = defaultdict(list)
+    for r in packing.pack(docs, "id", "text", vocabulary, end=2, window=8192).collect():
+        windows[r.sequence_id].append(r.id % len(subjects))
+    same = sum(max(map(w.count, set(w))) for w in windows.values())
+    assert same > 0.8 * sum(map(len, windows.values()))

@@ -19,8 +19,13 @@ from stepwise.sources.readers import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language; note the one found where none was given."""
+    """Drop documents without a language; note the one found where none was given.
+
+    If no document has a language to learn from, only those without letters are dropped.
+    """
     model = language.fit(docs, "text", "lang", "doc_id", vocabulary())
+    if not model.languages:
+        return docs.where(F.trim(language.letters("text")) != "")
     found = docs.withColumn("found", language.identify_with(model)("text")).where(F.col("found.lang") != "und")
     return found.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pyspark.sql import functions as F
 from stepwise.llm import language, quality, toxicity, vectors, warc
 from tests.llm.data import ODD, sentence, table, texts
@@ -34,6 +35,14 @@ def test_languages_of_texts_that_were_not_learned(spark, vocabulary):
     assert known.select(language.identify_with(nothing)("text")["lang"].alias("l")).distinct().collect() == [("und",)]
 
 
+def test_documents_stay_when_no_language_is_given(spark):
+    rows = [(1, "a river of stone"), (2, None), (3, " 42 % "), (4, "\u65e5\u672c\u8a9e"), (5, "")]
+    docs = spark.createDataFrame([(i, t, None, "web", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_a_word_sums_over_all_its_cuts():
     pieces = [b"a", b"b", b"ab", b"ba"]
     hashes = np.array([language.prefix_hashes(np.frombuffer(p, np.uint8)[None])[0, -1] for p in pieces])

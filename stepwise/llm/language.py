@@ -130,29 +130,32 @@ def stretches(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return begin, np.minimum(begin + LONGEST_WORD, ends[word]), word
 
 
-def fit(rows: DataFrame, text: str, label: str, key: str, vocabulary: str, per_language: int = 400, max_words: int = 80_000, rounds: int = 3) -> LanguageModel:
+def fit(rows: DataFrame, text: str, label: str, key: str, vocabulary: str, per_language: int = 400, rounds: int = 3) -> LanguageModel:
     """Learn piece probabilities from labelled rows.
 
-    The sample is bounded: about ``per_language`` texts of each language, and
-    of their (language, word) counts the ``max_words`` largest.
+    The sample is bounded to about ``per_language`` texts of each language, of
+    which all words count.
     """
     sample = labelled_sample(rows.where(F.col(text).isNotNull()), label, key, per_language)
     words = sample.select(F.col(label).alias("label"), F.explode(F.split(letters(text), " ")).alias("word"))
-    counts = words.where(F.col("word") != "").groupBy("label", "word").count()
-    top = counts.orderBy(F.desc("count"), "label", "word").limit(max_words).toPandas()
+    counts = words.where(F.col("word") != "").groupBy("label", "word").count().toPandas().sort_values(["label", "word"])
     pieces = vocabulary_pieces(vocabulary)
     hashes = np.array([int(prefix_hashes(np.frombuffer(p, np.uint8)[None])[0, -1]) for p in pieces], np.uint64)
     hashes.sort()
-    languages = sorted(set(top["label"]))
+    languages = sorted(set(counts["label"]))
     model = LanguageModel(languages, hashes, np.full((len(hashes), len(languages)), 1 / len(hashes)))
     if not languages:
         return model
-    texts = texts_of(top["word"].tolist())
-    starts, ends, word = stretches(texts.offsets[:-1], texts.offsets[1:])
-    uses = np.zeros((len(word), len(languages)))
-    uses[np.arange(len(word)), np.searchsorted(languages, top["label"].to_numpy(str))[word]] = top["count"].to_numpy()[word]
+    own = []
+    for _, mine in counts.groupby("label"):
+        texts = texts_of(mine["word"].tolist())
+        starts, ends, word = stretches(texts.offsets[:-1], texts.offsets[1:])
+        own.append((texts.data, starts, ends, mine["count"].to_numpy(float)[word, None]))
     for _ in range(rounds):
-        total = sum(model.expected(words, uses[rows]) for rows, words in by_length(texts.data, starts, ends))
+        total = np.zeros_like(model.chances)
+        for k, (data, starts, ends, uses) in enumerate(own):
+            alone = LanguageModel(languages[k : k + 1], hashes, model.chances[:, k : k + 1])
+            total[:, k] = sum(alone.expected(words, uses[rows]) for rows, words in by_length(data, starts, ends))[:, 0]
         smooth = total + 0.01 + 0.05 * total.mean(axis=1, keepdims=True)
         model.chances = smooth / smooth.sum(axis=0)
     return model

@@ -35,6 +35,18 @@ def test_languages_of_texts_that_were_not_learned(spark, vocabulary):
     assert known.select(language.identify_with(nothing)("text")["lang"].alias("l")).distinct().collect() == [("und",)]
 
 
+def test_a_language_with_few_texts_is_learned_beside_one_with_many_words(spark, vocabulary):
+    """Made-up words, each used once."""
+    word = "translate(CAST(id AS string), '0123456789', '{}')"
+    many = spark.range(100_000, 200_000).selectExpr("id % 400 AS n", word.format("abcdefghij") + " AS word", "'aa' AS lang")
+    few = spark.range(100_000, 100_060).selectExpr("1000 + id % 3 AS n", word.format("qrstuvwxyz") + " AS word", "'zz' AS lang")
+    rows = many.union(few).groupBy("n", "lang").agg(F.concat_ws(" ", F.collect_list("word")).alias("text"))
+    model = language.fit(rows, "text", "lang", "n", vocabulary)
+    assert model.languages == ["aa", "zz"]
+    found = rows.where("n >= 1000").select(language.identify_with(model)("text")["lang"].alias("l")).collect()
+    assert found == [("zz",)] * 3
+
+
 def test_documents_stay_when_no_language_is_given(spark):
     rows = [(1, "a river of stone"), (2, None), (3, " 42 % "), (4, "\u65e5\u672c\u8a9e"), (5, "")]
     docs = spark.createDataFrame([(i, t, None, "web", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")

@@ -1,8 +1,9 @@
 """Toxicity by vote of the nearest labelled examples.
 
-Texts are compared by the exact TF-IDF cosine over a vocabulary of terms
-(words, and beginnings of words) whose use differs between toxic and other
-labelled texts.  The examples lie in an inverted index whose postings are cut
+Texts are compared by the cosine over all terms (words, and beginnings of
+words) of the labelled examples.  A term's TF-IDF weight is multiplied by how
+much its use differs between toxic and other examples, so that a few telling
+words count for more than many common ones.  The examples lie in an inverted index whose postings are cut
 into blocks with the highest weight of each; blocks that cannot hold one of
 the nearest examples are never scored.  The neighbours' votes, weighted by
 cosine, are calibrated to probabilities on the examples themselves, each left
@@ -31,8 +32,8 @@ from stepwise.llm.text import Texts, hash_runs, mixed, row_of, slices
 #: Lengths in bytes of the word beginnings that count as terms.
 BEGINNINGS = (4, 5)
 NEIGHBOURS = 15
-#: Least chi-squared of a term's use; chance alone lets about one in a million terms pass.
-SURE = 25
+#: Added to how telling a term is, so that every term counts.
+LEAST_TELLING = 0.01
 #: Examples in a block of the index, and blocks scored at once.
 BLOCK, AT_ONCE = 32, 8
 
@@ -105,6 +106,13 @@ def weights(rows: np.ndarray, which: np.ndarray, counts: np.ndarray, rarity: np.
     return found / np.sqrt(np.bincount(rows, found**2, n))[rows]
 
 
+def spans(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in the ranges [begin, end), and the range of each."""
+    sizes = end - begin
+    of = np.repeat(np.arange(len(begin)), sizes)
+    return np.arange(len(of)) + (begin - np.cumsum(sizes) + sizes)[of], of
+
+
 @dataclass
 class Examples:
     """Labelled examples under their terms, with the calibration of their votes."""
@@ -116,8 +124,10 @@ class Examples:
     votes: np.ndarray  # how much each example's vote counts
     posted: np.ndarray  # examples, by term and then by number
     weight: np.ndarray
-    begin: np.ndarray  # where the postings of each (term, block) begin
-    highest: np.ndarray  # highest weight of each (term, block)
+    cells: np.ndarray  # where the (term, block) pairs that have postings begin, by term
+    block: np.ndarray  # block of each pair
+    begin: np.ndarray  # where its postings begin
+    highest: np.ndarray  # its highest weight
     none: float = 0.0
     slope: float = 1.0
     shift: float = 0.0
@@ -126,16 +136,18 @@ class Examples:
     def indexed(cls, vocabulary, rarity, keys, toxic, votes, rows, which, counts) -> Examples:
         weight = weights(rows, which, counts, rarity, len(keys))
         order = np.lexsort((rows, which))
-        posted, weight, blocks = rows[order], weight[order], max(1, -(-len(keys) // BLOCK))
-        cell = which[order] * blocks + posted // BLOCK
-        begin = np.searchsorted(cell, np.arange(len(vocabulary) * blocks + 1))
-        highest = np.zeros(len(vocabulary) * blocks)
-        np.maximum.at(highest, cell, weight)
-        return cls(vocabulary, rarity, keys, toxic, votes, posted, weight, begin, highest.reshape(len(vocabulary), blocks))
+        posted, weight, which = rows[order], weight[order], which[order]
+        block = posted // BLOCK
+        first = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (block[1:] != block[:-1])]) if len(posted) else np.zeros(0, int)
+        cells = np.searchsorted(which[first], np.arange(len(vocabulary) + 1))
+        highest = np.maximum.reduceat(weight, first) if len(first) else np.zeros(0)
+        return cls(vocabulary, rarity, keys, toxic, votes, posted, weight, cells, block[first], np.r_[first, len(posted)], highest)
 
     def nearest(self, which: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their cosines, nearest first."""
-        bounds = weight @ self.highest[which]
+        cells, asked = spans(self.cells[which], self.cells[which + 1])
+        block, asked = self.block[cells], weight[asked]
+        bounds = np.bincount(block, asked * self.highest[cells], -(-len(self.keys) // BLOCK))
         order = np.argsort(-bounds, kind="stable")
         blocks, found, cosine = bounds.size, np.zeros(0, int), np.zeros(0)
         for at in range(0, blocks, AT_ONCE):
@@ -143,11 +155,13 @@ class Examples:
             some = some[bounds[some] > 0]
             if not len(some) or len(found) >= NEIGHBOURS and bounds[some[0]] < cosine[-1] - 1e-9:
                 break
-            cells = (which[:, None] * blocks + some).ravel()
-            sizes = self.begin[cells + 1] - self.begin[cells]
-            at_posting = np.repeat(self.begin[cells] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            examples, place = np.unique(self.posted[at_posting], return_inverse=True)
-            sums = np.bincount(place, np.repeat(np.repeat(weight, len(some)), sizes) * self.weight[at_posting])
+            chosen = np.zeros(blocks, bool)
+            chosen[some] = True
+            inside = np.flatnonzero(chosen[block])
+            postings, cell = spans(self.begin[cells[inside]], self.begin[cells[inside] + 1])
+            sums = np.bincount(self.posted[postings], asked[inside][cell] * self.weight[postings], len(self.keys))
+            examples = np.flatnonzero(sums)
+            sums = sums[examples]
             found, cosine = np.r_[found, examples[examples != but]], np.r_[cosine, sums[examples != but]]
             best = np.lexsort((found, -np.round(cosine, 12)))[:NEIGHBOURS]
             found, cosine = found[best], cosine[best]
@@ -162,44 +176,44 @@ class Examples:
         return float(1 / (1 + np.exp(-np.clip(self.slope * vote + self.shift, -30, 30))))
 
 
-def fit(texts: DataFrame, text: str, labels: DataFrame, label: str, key: str, per_label: int = 1500, max_terms: int = 1500) -> Examples:
+def fit(texts: DataFrame, text: str, labels: DataFrame, label: str, key: str, per_label: int = 1500) -> Examples:
     """Index about ``per_label`` examples of each label (1 toxic, 0 not), whose texts ``key`` names.
 
-    The vocabulary is the ``max_terms`` terms whose use differs most between
-    the two (chi-squared); their rarity is counted over all texts.
+    The vocabulary is every term of the examples.  A term weighs by its rarity
+    in all texts and by the root of its chi-squared between the labels.
     """
     labelled = labels.where(F.col(label).isin(0, 1))
     sample = sampled_texts(texts, labelled, label, key, per_label).select(F.col(key).alias("key"), F.col(label).alias("toxic"), letters(text).alias("text"))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     whole = {r[label]: r["count"] for r in labelled.groupBy(label).count().collect()}
-    bad, good = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     used = sample.select("toxic", F.explode(arrow_udf(distinct_terms, "array<long>")("text")).alias("term")).groupBy("term")
-    a, b = F.col("a"), F.col("b")
+    found = used.agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).toPandas()
+    found = found.iloc[np.argsort(found["term"].to_numpy(np.int64).view(np.uint64))]
+    vocabulary = found["term"].to_numpy(np.int64).view(np.uint64)
+    a, b = found["a"].to_numpy(float), found["b"].to_numpy(float)
+    bad, good = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     n, both = bad + good, a + b
-    differ = n * F.pow(a * good - b * bad, F.lit(2)) / (both * (n - both + 1) * bad * good)
-    counts = used.agg(F.sum("toxic").cast("double").alias("a"), F.sum(1 - F.col("toxic")).cast("double").alias("b"))
-    top = counts.where((both >= 3) & (differ > SURE)).orderBy(F.desc(differ), "term").limit(max_terms)
-    vocabulary = np.sort(np.array([r["term"] for r in top.collect()], np.int64).view(np.uint64))
+    telling = np.sqrt(n * (a * good - b * bad) ** 2 / (both * (n - both + 1) * bad * good)) + LEAST_TELLING
     uses = vocabulary_uses(vocabulary)
     spread = np.zeros(len(vocabulary))
     everywhere = texts.select(letters(text).alias("text")).mapInArrow(texts_with_terms(vocabulary), "term int, n long")
     for term, count in everywhere.groupBy("term").agg(F.sum("n")).collect():
         spread[term] = count
-    rarity = np.log(1 + (texts.count() + 1) / (spread + 1))
+    rarity = telling * np.log(1 + (texts.count() + 1) / (spread + 1))
 
-    found = sample.select("key", "toxic", uses("text").alias("uses")).orderBy("key").collect()
+    found = sample.select("key", "toxic", uses("text").alias("uses")).orderBy("key").toArrow()
+    lists = pa.concat_arrays([pa.array([], found.schema.field("uses").type), *found["uses"].chunks])
+    sizes_of, (which, counts) = np.diff(lists.offsets.to_numpy()), (x.to_numpy().astype(int) for x in lists.flatten().flatten())
+    some, label_of = sizes_of > 0, found["toxic"].to_numpy().astype(float)
     share = {y: whole[y] / sizes[y] for y in sizes}
-    none = [r for r in found if not r["uses"]]
-    some = [r for r in found if r["uses"]]
-    parts = [(i, u["term"], u["n"]) for i, r in enumerate(some) for u in r["uses"]]
-    toxic = np.array([r["toxic"] for r in some], float)
-    votes = np.array([share[r["toxic"]] for r in some], float)
-    out = Examples.indexed(vocabulary, rarity, np.array([r["key"] for r in some]), toxic, votes, *(np.array(parts, int).reshape(-1, 3).T))
-    out.none = (sum(share[1] for r in none if r["toxic"] == 1) + 0.01) / (sum(share[r["toxic"]] for r in none) + 1)
+    shares = np.array([share[y] for y in label_of])
+    rows = np.repeat(np.arange(some.sum()), sizes_of[some])
+    toxic, votes = label_of[some], shares[some]
+    out = Examples.indexed(vocabulary, rarity, found["key"].to_numpy()[some], toxic, votes, rows, which, counts)
+    out.none = ((shares * label_of)[~some].sum() + 0.01) / (shares[~some].sum() + 1)
     if len(set(toxic)) == 2:
-        ends = np.searchsorted([p[0] for p in parts], np.arange(len(some) + 1))
-        each = weights(*np.array(parts, int).T, rarity, len(some))
-        which = np.array([p[1] for p in parts], int)
+        ends = np.searchsorted(rows, np.arange(len(toxic) + 1))
+        each = weights(rows, which, counts, rarity, len(toxic))
         own = np.array([out.vote(*out.nearest(which[x:y], each[x:y], i)) for i, (x, y) in enumerate(zip(ends, ends[1:], strict=False))])
         slope, out.shift = fit_logistic(own[:, None], toxic, votes / votes.sum(), 1e-4)
         out.slope = max(float(slope[0]), 0.05)

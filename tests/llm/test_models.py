@@ -111,6 +111,16 @@ def test_toxicity_of_texts_that_were_not_learned(spark):
     assert rows.select(toxicity.score_with(nothing)("text")["score"].alias("s")).where("s IS NULL OR s > 0.5").count() == 0
 
 
+def test_a_rare_toxic_word_finds_its_few_examples(spark):
+    """Made-up words; "zorblat" stands in six labelled texts only."""
+    rows = labelled(spark, ["blorpish", "grumfel", "snarkbit"], 12)
+    rare = [(1000 + i, " zorblat ".join(sentence(5000 + 9 * i + k, 12) for k in range(5)), 1) for i in range(8)]
+    rows = rows.union(spark.createDataFrame(rare, rows.schema))
+    examples = toxicity.fit(rows.select("id", "text"), "text", rows.select("id", "label").where("id < 1006"), "label", "id")
+    found = rows.where("id >= 1006").select(toxicity.score_with(examples)("text").alias("s")).collect()
+    assert len(found) == 2 and all(x.s.score >= 0.5 and min(x.s.evidence) >= 1000 for x in found)
+
+
 def test_the_index_finds_the_same_neighbours_as_all_cosines():
     r = np.random.default_rng(3)
     dense = (r.random((300, 40)) < 0.15) * r.integers(1, 4, (300, 40))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.llm import bpe, language, minhash, packing, quality, repeats, sharding, toxicity, vectors, warc
+from stepwise.llm import articles, bpe, language, minhash, packing, quality, repeats, sharding, toxicity, vectors, warc, whitening
 from stepwise.sources.readers import read_table
 
 
@@ -112,3 +112,14 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", articles.main_text_of("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their 32 strongest components, each of variance one."""
+    return whitening.whiten(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding", 32)

@@ -1,16 +1,17 @@
 """Toxicity by vote of the nearest labelled examples.
 
-Texts are compared by the cosine over all terms (words, and beginnings of
-words) of the labelled examples.  A term's TF-IDF weight is multiplied by how
-much its use differs between toxic and other examples, so that a few telling
-words count for more than many common ones.  The examples lie in an inverted index whose postings are cut
-into blocks with the highest weight of each; blocks that cannot hold one of
-the nearest examples are never scored.  The neighbours' votes, weighted by
-cosine, are calibrated to probabilities on the examples themselves, each left
-out of its own vote.
-
-Null and empty texts, and those without any term, get the share of toxic
-examples among such texts.  Examples at equal distance rank by their key.
+Texts are compared by the cosine of their TF-IDF weights over all words of the
+labelled examples.  The examples lie in an inverted index whose postings are
+cut into blocks, with the highest weight of each; examples that use the same
+common words are numbered together, so blocks differ.  Once the most promising
+blocks are scored, blocks that cannot hold one of the nearest examples are
+passed over.  The nearest examples then vote.  A vote counts by the words that
+the example shares with the text, and each of them by how much its use differs
+between toxic and other examples.  The result is calibrated to probabilities
+on the examples themselves, each left out of its own vote.
+
+Null and empty texts, and those without any word of the examples, get the share
+of toxic examples among such texts.  Examples at equal distance rank by number.
 """
 
 from __future__ import annotations
@@ -27,43 +28,27 @@ from pyspark.sql.functions import arrow_udf
 from stepwise.llm.language import letters
 from stepwise.llm.quality import fit_logistic
 from stepwise.llm.samples import sampled_texts
-from stepwise.llm.text import Texts, hash_runs, mixed, row_of, slices
+from stepwise.llm.text import Texts, row_of, slices
 
-#: Lengths in bytes of the word beginnings that count as terms.
-BEGINNINGS = (4, 5)
-NEIGHBOURS = 15
-#: Added to how telling a term is, so that every term counts.
-LEAST_TELLING = 0.01
-#: Examples in a block of the index, and blocks scored at once.
-BLOCK, AT_ONCE = 32, 8
-
-
-def terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text of every term used: words, and beginnings of longer words."""
-    starts, ends = texts.words
-    rows = row_of(texts.word_offsets)
-    found, of = [texts.word_hashes()], [rows]
-    for size in BEGINNINGS:
-        longer = np.flatnonzero(ends - starts > size)
-        found.append(mixed(hash_runs(texts.data, starts[longer], starts[longer] + size) + np.uint64(size)))
-        of.append(rows[longer])
-    return np.concatenate(found), np.concatenate(of)
+NEIGHBOURS = 50
+#: Examples in a block of the index, and the share of blocks that is scored first.
+BLOCK, FIRST = 32, 0.2
+#: Added to the votes of both sides, so that a few weak votes decide little.
+LEAST_VOTE = 0.02
 
 
 def distinct_terms(column: pa.Array) -> pa.Array:
-    """The different terms of each text."""
+    """The different words of each text, as hashes."""
     out = []
     for _, texts in slices(column):
-        hashes, rows = terms(texts)
-        order = np.argsort(rows, kind="stable")
-        ends = np.searchsorted(rows[order], np.arange(len(texts) + 1))
-        out += [np.unique(hashes[order[a:b]]).view(np.int64) for a, b in zip(ends, ends[1:], strict=False)]
+        hashes, ends = texts.word_hashes(), texts.word_offsets
+        out += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(ends, ends[1:], strict=False)]
     return pa.array(out, pa.list_(pa.int64()))
 
 
 def uses_of(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(texts, terms, counts) of the vocabulary's terms, in order of texts and terms."""
-    hashes, rows = terms(texts)
+    hashes, rows = texts.word_hashes(), row_of(texts.word_offsets)
     at = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
     known = vocabulary[at] == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
     pairs, counts = np.unique(rows[known] * len(vocabulary) + at[known], return_counts=True)
@@ -119,6 +104,7 @@ class Examples:
 
     vocabulary: np.ndarray
     rarity: np.ndarray
+    telling: np.ndarray  # how much each term's use differs between the labels
     keys: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray  # how much each example's vote counts
@@ -133,7 +119,7 @@ class Examples:
     shift: float = 0.0
 
     @classmethod
-    def indexed(cls, vocabulary, rarity, keys, toxic, votes, rows, which, counts) -> Examples:
+    def indexed(cls, vocabulary, rarity, telling, keys, toxic, votes, rows, which, counts) -> Examples:
         weight = weights(rows, which, counts, rarity, len(keys))
         order = np.lexsort((rows, which))
         posted, weight, which = rows[order], weight[order], which[order]
@@ -141,36 +127,41 @@ class Examples:
         first = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (block[1:] != block[:-1])]) if len(posted) else np.zeros(0, int)
         cells = np.searchsorted(which[first], np.arange(len(vocabulary) + 1))
         highest = np.maximum.reduceat(weight, first) if len(first) else np.zeros(0)
-        return cls(vocabulary, rarity, keys, toxic, votes, posted, weight, cells, block[first], np.r_[first, len(posted)], highest)
+        return cls(vocabulary, rarity, telling, keys, toxic, votes, posted, weight, cells, block[first], np.r_[first, len(posted)], highest)
+
+    def scored(self, which: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each example's cosine, and the part of it that telling words make up, for all that may be among the nearest."""
+        cells, term = spans(self.cells[which], self.cells[which + 1])
+        block, n = self.block[cells], len(self.keys)
+        bounds = np.bincount(block, weight[term] * self.highest[cells], -(-n // BLOCK))
+        first = max(int(FIRST * len(bounds)), -(-2 * NEIGHBOURS // BLOCK))
+        promising = bounds >= (np.partition(bounds, -first)[-first] if first < len(bounds) else 0)
+        cosine, shared, telling = np.zeros(n), np.zeros(n), weight * self.telling[which]
+        for chosen in (promising, ~promising):
+            if n > NEIGHBOURS:  # one more, since an example may have to be left out
+                chosen = chosen & (bounds >= np.partition(cosine, -NEIGHBOURS - 1)[-NEIGHBOURS - 1] - 1e-9)
+            inside = np.flatnonzero(chosen[block])
+            if len(inside):
+                postings, cell = spans(self.begin[cells[inside]], self.begin[cells[inside] + 1])
+                posted, held, asked = self.posted[postings], self.weight[postings], term[inside][cell]
+                cosine += np.bincount(posted, weight[asked] * held, n)
+                shared += np.bincount(posted, telling[asked] * held, n)
+        return cosine, shared
 
     def nearest(self, which: np.ndarray, weight: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, nearest first."""
-        cells, asked = spans(self.cells[which], self.cells[which + 1])
-        block, asked = self.block[cells], weight[asked]
-        bounds = np.bincount(block, asked * self.highest[cells], -(-len(self.keys) // BLOCK))
-        order = np.argsort(-bounds, kind="stable")
-        blocks, found, cosine = bounds.size, np.zeros(0, int), np.zeros(0)
-        for at in range(0, blocks, AT_ONCE):
-            some = order[at : at + AT_ONCE]
-            some = some[bounds[some] > 0]
-            if not len(some) or len(found) >= NEIGHBOURS and bounds[some[0]] < cosine[-1] - 1e-9:
-                break
-            chosen = np.zeros(blocks, bool)
-            chosen[some] = True
-            inside = np.flatnonzero(chosen[block])
-            postings, cell = spans(self.begin[cells[inside]], self.begin[cells[inside] + 1])
-            sums = np.bincount(self.posted[postings], asked[inside][cell] * self.weight[postings], len(self.keys))
-            examples = np.flatnonzero(sums)
-            sums = sums[examples]
-            found, cosine = np.r_[found, examples[examples != but]], np.r_[cosine, sums[examples != but]]
-            best = np.lexsort((found, -np.round(cosine, 12)))[:NEIGHBOURS]
-            found, cosine = found[best], cosine[best]
-        return found, cosine
-
-    def vote(self, found: np.ndarray, cosine: np.ndarray) -> float:
-        """Log odds of the neighbours' votes, each weighted by its cosine."""
-        votes = cosine**2 * self.votes[found]
-        return float(np.log((votes @ self.toxic[found] + 0.02) / (votes @ (1 - self.toxic[found]) + 0.02)))
+        """The nearest examples, nearest first, and the telling part of their cosines."""
+        cosine, shared = self.scored(which, weight)
+        if but >= 0:
+            cosine[but] = 0
+        least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS] - 1e-9 if len(cosine) > NEIGHBOURS else 0
+        found = np.flatnonzero(cosine >= max(least, 1e-12))
+        best = found[np.lexsort((found, -np.round(cosine[found], 12)))[:NEIGHBOURS]]
+        return best, shared[best]
+
+    def vote(self, found: np.ndarray, shared: np.ndarray) -> float:
+        """Log odds of the neighbours' votes, each weighted by the telling words it shares."""
+        votes = shared * self.votes[found]
+        return float(np.log((votes @ self.toxic[found] + LEAST_VOTE) / (votes @ (1 - self.toxic[found]) + LEAST_VOTE)))
 
     def chance(self, vote: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * vote + self.shift, -30, 30))))
@@ -179,8 +170,8 @@ class Examples:
 def fit(texts: DataFrame, text: str, labels: DataFrame, label: str, key: str, per_label: int = 1500) -> Examples:
     """Index about ``per_label`` examples of each label (1 toxic, 0 not), whose texts ``key`` names.
 
-    The vocabulary is every term of the examples.  A term weighs by its rarity
-    in all texts and by the root of its chi-squared between the labels.
+    The vocabulary is every word of the examples.  A word weighs by its rarity
+    in all texts, and in votes also by its chi-squared between the labels.
     """
     labelled = labels.where(F.col(label).isin(0, 1))
     sample = sampled_texts(texts, labelled, label, key, per_label).select(F.col(key).alias("key"), F.col(label).alias("toxic"), letters(text).alias("text"))
@@ -193,15 +184,16 @@ def fit(texts: DataFrame, text: str, labels: DataFrame, label: str, key: str, pe
     a, b = found["a"].to_numpy(float), found["b"].to_numpy(float)
     bad, good = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     n, both = bad + good, a + b
-    telling = np.sqrt(n * (a * good - b * bad) ** 2 / (both * (n - both + 1) * bad * good)) + LEAST_TELLING
+    telling = n * (a * good - b * bad) ** 2 / (both * (n - both + 1) * bad * good)
     uses = vocabulary_uses(vocabulary)
     spread = np.zeros(len(vocabulary))
     everywhere = texts.select(letters(text).alias("text")).mapInArrow(texts_with_terms(vocabulary), "term int, n long")
     for term, count in everywhere.groupBy("term").agg(F.sum("n")).collect():
         spread[term] = count
-    rarity = telling * np.log(1 + (texts.count() + 1) / (spread + 1))
+    rarity = np.log(1 + (texts.count() + 1) / (spread + 1))
 
-    found = sample.select("key", "toxic", uses("text").alias("uses")).orderBy("key").toArrow()
+    common = F.array_max(F.transform("uses", lambda u: F.struct(u["n"], u["term"])))["term"]
+    found = sample.select("key", "toxic", uses("text").alias("uses")).orderBy(common, "key").toArrow()
     lists = pa.concat_arrays([pa.array([], found.schema.field("uses").type), *found["uses"].chunks])
     sizes_of, (which, counts) = np.diff(lists.offsets.to_numpy()), (x.to_numpy().astype(int) for x in lists.flatten().flatten())
     some, label_of = sizes_of > 0, found["toxic"].to_numpy().astype(float)
@@ -209,7 +201,7 @@ def fit(texts: DataFrame, text: str, labels: DataFrame, label: str, key: str, pe
     shares = np.array([share[y] for y in label_of])
     rows = np.repeat(np.arange(some.sum()), sizes_of[some])
     toxic, votes = label_of[some], shares[some]
-    out = Examples.indexed(vocabulary, rarity, found["key"].to_numpy()[some], toxic, votes, rows, which, counts)
+    out = Examples.indexed(vocabulary, rarity, telling, found["key"].to_numpy()[some], toxic, votes, rows, which, counts)
     out.none = ((shares * label_of)[~some].sum() + 0.01) / (shares[~some].sum() + 1)
     if len(set(toxic)) == 2:
         ends = np.searchsorted(rows, np.arange(len(toxic) + 1))
@@ -234,9 +226,9 @@ def score_with(examples: Examples) -> Callable[[str | Column], Column]:
                 weight = weights(rows, which, counts, examples.rarity, len(texts))
                 edges = np.r_[np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]]), len(rows)]
                 for a, b in zip(edges, edges[1:], strict=False):
-                    found, cosine = examples.nearest(which[a:b], weight[a:b])
+                    found, shared = examples.nearest(which[a:b], weight[a:b])
                     if len(found):
-                        chance[row + rows[a]] = examples.chance(examples.vote(found, cosine))
+                        chance[row + rows[a]] = examples.chance(examples.vote(found, shared))
                         evidence[row + rows[a]] = examples.keys[found[:3]]
             yield pa.StructArray.from_arrays([pa.array(chance), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 

@@ -14,6 +14,7 @@ columns pass through.  A text of any length is encoded as a whole.
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import re
 import struct
@@ -29,8 +30,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-#: Normalised words, and runs of text as written, whose ids a worker remembers before it starts afresh.
-CACHED_WORDS, CACHED_RUNS = 500_000, 250_000
+#: Normalised words, and runs of text as written, whose ids a worker remembers; twice as many for a while.
+CACHED_WORDS, CACHED_RUNS = 120_000, 120_000
 
 #: Bits of a heap entry that hold a symbol's place in its word.
 PLACE_BITS = 40
@@ -56,16 +57,22 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 
 class Remembered(dict[str, bytes]):
-    """Ids by run of characters, worked out when first asked for; starts afresh when full."""
+    """Ids by run of characters, worked out when first asked for.
+
+    A full table is set aside and a new one begun.  Runs that are asked for
+    again come back from the one set aside, so common ones are never lost.
+    """
 
     def __init__(self, work_out: Callable[[str], bytes], most: int):
         super().__init__()
         self.work_out, self.most = work_out, most
+        self.aside: dict[str, bytes] = {}
 
     def __missing__(self, run: str) -> bytes:
-        ids = self.work_out(run)
+        ids = self.aside.get(run) or self.work_out(run)
         if len(run) <= 64:
             if len(self) >= self.most:
+                self.aside = dict(self)
                 self.clear()
             self[run] = ids
         return ids
@@ -148,6 +155,12 @@ def encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
+def forget_words() -> None:
+    """Free the words that a worker remembers, for steps that encode nothing more."""
+    encoder.cache_clear()
+    gc.collect()
+
+
 def read_spec(path: str) -> str:
     """The text of a vocabulary file; the driver reads it once and ships it with the task."""
     with open(path, encoding="utf-8") as f:

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.llm.bpe import encoder, read_spec
+from stepwise.llm.bpe import encoder, forget_words, read_spec
 from stepwise.llm.tables import stored
 from stepwise.llm.text import mixed
 
@@ -251,6 +251,7 @@ def table_weights(ids: DataFrame) -> tuple[Weights, int]:
     """BM25 weights by the counts of all documents, and the number of documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         spread = np.zeros(0, np.int64)
         for batch in batches:
             for some in portions(batch.column(0)):
@@ -304,6 +305,7 @@ def pack(documents: DataFrame, key: str, text: str, vocabulary: str, end: int, w
     weights, n = table_weights(ids)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         sequence = TaskContext.get().partitionId() << 33
         shard, tokens = [], 0
 

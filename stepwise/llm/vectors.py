@@ -8,9 +8,9 @@ bucket are compared exactly, in double precision, and the links found join
 them into groups.  Inside a group all vectors are then compared, so links
 that no bucket showed count as well.
 
-Null vectors, and those of length zero, of another size than most, or with
-null or non-finite components, link with nothing.  Equal vectors link with
-each other.
+Only vectors with the same number of components are compared.  Null vectors,
+and those of length zero or with null or non-finite components, link with
+nothing.  Equal vectors link with each other.
 """
 
 from __future__ import annotations
@@ -58,30 +58,37 @@ def codes(x: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 def buckets(x: np.ndarray) -> np.ndarray:
     """The buckets of unit vectors, by vector and posting."""
+    length = numbers(x.shape[1], 1)  # vectors of another length get buckets of their own
     width = 1 << max(1, (x.shape[1] - 1).bit_length())
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     out = []
     for table in range(TABLES):
         (a, a2), (b, b2) = codes(x, 100 + 2 * table), codes(x, 101 + 2 * table)
         for c, d in ((a, b), (a2, b), (a, b2))[:PROBES]:
-            out.append(mixed(((c * 2 * width + d) * TABLES + table).astype(np.uint64)).view(np.int64))
+            out.append(mixed(((c * 2 * width + d) * TABLES + table).astype(np.uint64) + length).view(np.int64))
     return np.stack(out, 1)
 
 
+def same_length(batch: pa.RecordBatch, lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, apart by the length of their vectors."""
+    for length in np.unique(lengths):
+        yield batch.filter(pa.array(lengths == length))
+
+
 def unit_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """(id, vector): the usable vectors at length one, as bytes of doubles."""
     x = F.transform(vector, lambda v: v.cast("double"))
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    size = rows.where(F.size(vector) > 0).groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            v = batch.column(1).flatten().to_numpy().reshape(len(batch), -1) if len(batch) else np.zeros((0, 1))
-            v = v / np.maximum(np.abs(v).max(axis=1, keepdims=True), 1e-300)
-            v /= np.sqrt((v * v).sum(axis=1, keepdims=True))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in v], pa.binary())], ["id", "vector"])
+            for some in same_length(batch, batch.column(1).value_lengths().to_numpy()):
+                v = some.column(1).flatten().to_numpy().reshape(len(some), -1)
+                v = v / np.maximum(np.abs(v).max(axis=1, keepdims=True), 1e-300)
+                v /= np.sqrt((v * v).sum(axis=1, keepdims=True))
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array([r.tobytes() for r in v], pa.binary())], ["id", "vector"])
 
-    usable = rows.where((F.size(vector) == (size[0] if size else 0)) & ~bad & F.exists(x, lambda v: v != 0))
+    usable = rows.where((F.size(vector) > 0) & ~bad & F.exists(x, lambda v: v != 0))
     return usable.select(F.col(key).cast("long").alias("id"), x.alias("vector")).mapInArrow(scaled, "id long, vector binary")
 
 
@@ -91,9 +98,9 @@ def near_vectors(rows: DataFrame, key: str, vector: str, least: float) -> DataFr
 
     def posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                found = buckets(matrix(batch.column(1)))
-                ids = np.repeat(batch.column(0).to_numpy(), found.shape[1])
+            for some in same_length(batch, np.array([len(v) for v in batch.column(1).to_pylist()])):
+                found = buckets(matrix(some.column(1)))
+                ids = np.repeat(some.column(0).to_numpy(), found.shape[1])
                 yield pa.RecordBatch.from_arrays([pa.array(found.ravel()), pa.array(ids)], ["bucket", "id"])
 
     def matrix(vectors: pa.Array) -> np.ndarray:
@@ -101,7 +108,7 @@ def near_vectors(rows: DataFrame, key: str, vector: str, least: float) -> DataFr
 
     def links(columns: dict[str, pa.Array], a: int, b: int) -> np.ndarray:
         x = matrix(columns["vector"].slice(a, b - a))
-        found = (x @ x.T >= least - 1e-12) & across(columns, a, b)
+        found = (x @ x.T >= least) & across(columns, a, b)
         np.fill_diagonal(found, False)
         return found
 

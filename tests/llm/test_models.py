@@ -126,7 +126,7 @@ def test_the_index_finds_the_same_neighbours_as_all_cosines():
     dense = (r.random((300, 40)) < 0.15) * r.integers(1, 4, (300, 40))
     rows, which = np.nonzero(dense)
     rarity = r.random(40) + 0.5
-    index = toxicity.Examples.indexed(np.arange(40), rarity, np.arange(300), np.zeros(300), np.ones(300), rows, which, dense[rows, which])
+    index = toxicity.Examples.indexed(np.arange(40), rarity, np.ones(40), np.arange(300), np.zeros(300), np.ones(300), rows, which, dense[rows, which])
     full = np.zeros((300, 40))
     full[rows, which] = toxicity.weights(rows, which, dense[rows, which], rarity, 300)
     for i in range(0, 300, 7):
@@ -173,3 +173,9 @@ def test_archives_give_all_pages_back(spark, range_bytes):
         assert found[i].payload_bytes == len(payload) and (k != i or bytes(found[i].payload) == payload)
         assert found[i].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
     assert warc.read_archives(warc.write_archives(pages.where("false"), "id", "url", "html")).count() == 0
+
+
+def test_vectors_of_two_lengths_link_with_their_own_kind(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [1.0] * 8), (4, [1.0] * 8), (5, [1.0] * 8), (6, [-1.0] * 8), (7, [1.0])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "id long, v array<float>"), "id", "v", 0.95).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 2, 3, True), (4, 2, 3, False), (5, 2, 3, False), (6, 0, 6, True), (7, 0, 7, True)]

@@ -153,3 +153,11 @@ def test_similar_documents_share_windows_wherever_they_are_stored(spark, vocabul
         windows[r.sequence_id].append(r.id % len(subjects))
     same = sum(max(map(w.count, set(w))) for w in windows.values())
     assert same > 0.8 * sum(map(len, windows.values()))
+
+
+def test_remembered_words_stay_right_when_the_table_is_full():
+    asked = []
+    table = bpe.Remembered(lambda run: asked.append(run) or run.encode(), 2)
+    for run in ["a", "b", "a", "c", "a", "d", "e", "a", "x" * 99, "x" * 99]:
+        assert table[run] == run.encode()
+    assert asked == ["a", "b", "c", "d", "e", "x" * 99, "x" * 99] and len(table) <= 2

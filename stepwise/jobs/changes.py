@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stepwise.functions.people import parsed_attrs
 from stepwise.jobs.history import latest_snapshot, version_pairs
 from stepwise.session import scratch_dir
-from stepwise.sources.csv_text import column_types
+from stepwise.sources.csv_text import BYTE_ORDER_MARK, column_types, records_as_maps
 from stepwise.sources.readers import read_table
 
 
@@ -97,3 +97,26 @@ def erase_withdrawn_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """People without those who withdrew their consent."""
     out = scratch_dir(spark, "consenting-people")
     return erase_withdrawn(read_table(spark, base_dir, "people"), read_table(spark, base_dir, "uploads"), f"{out}/people", f"{out}/erased")
+
+
+def record_changes(files: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Records whose number of copies differs between a CSV file and its previous version.
+
+    Records are equal if they have the same fields under the same header names,
+    in any order of columns.  Copies are counted in each version before old and
+    new ones meet, so a record that fills a file is one row there.
+    """
+    content = F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "")
+    records = records_as_maps(files.withColumn("content", content)).select("upload_id", F.array_sort(F.map_entries("record")).alias("fields"), "surplus")
+    copies = records.groupBy("upload_id", "fields", "surplus").agg(F.count("*").alias("n"))
+    pairs = version_pairs(uploads.join(files.select("upload_id"), "upload_id", "left_semi"))
+    sides = F.explode(F.array(F.struct(F.col("old_upload_id").alias("upload_id"), F.lit(True).alias("old")), F.struct(F.col("new_upload_id").alias("upload_id"), F.lit(False).alias("old"))))
+    versions = pairs.select("*", sides.alias("side")).select("path", "old_upload_id", "new_upload_id", "side.*")
+    both = copies.join(versions, "upload_id").groupBy("path", "old_upload_id", "new_upload_id", "fields", "surplus")
+    counted = both.agg(*(F.sum(F.when(F.col("old") == old, F.col("n")).otherwise(0)).alias(name) for name, old in (("n_old", True), ("n_new", False))))
+    return counted.where("n_old != n_new").select("path", "old_upload_id", "new_upload_id", F.map_from_entries("fields").alias("record"), "surplus", "n_old", "n_new")
+
+
+def csv_record_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that re-uploaded CSV files gained or lost, copies counted."""
+    return record_changes(read_table(spark, base_dir, "csv_files"), read_table(spark, base_dir, "uploads"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.session import scratch_dir
-from stepwise.sources.csv_text import column_types, person_records, records_as_maps, text_lines
+from stepwise.sources.csv_text import BYTE_ORDER_MARK, column_types, person_records, records_as_maps, split_records, text_lines
 from stepwise.sources.readers import read_table
 
 
@@ -66,3 +66,53 @@ def union_csv_and_people(spark: SparkSession, base_dir: str) -> DataFrame:
 def infer_csv_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inferred column names and types of every uploaded CSV file."""
     return column_types(_files(spark, base_dir))
+
+
+NUMBERS = ["int", "bigint", "double"]
+
+
+def sample_request(files: DataFrame, out: str) -> DataFrame:
+    """Full names of the adults in every CSV file, as one CSV file for each.
+
+    A file needs the columns ``first_name``, ``last_name`` and ``age``, in any
+    case, and numbers in the last.  One that has not fails alone, and
+    ``out/failed`` says why.  The others are written to
+    ``out/csv/upload_id=<id>`` with a header, also if nobody in them is an
+    adult.  Returns (upload_id, name, name_upper, age) of everyone written.
+    """
+    spark = files.sparkSession
+    files = files.select("upload_id", F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "").alias("content"))
+    ages = column_types(files).where("lower(column_name) = 'age'").groupBy("upload_id")
+    number = F.col("data_type").isin(NUMBERS) | F.col("data_type").startswith("decimal") | (F.col("n_values") == F.col("n_empty"))
+    parsed = split_records(files).withColumn("header", F.transform("header", F.lower)).join(ages.agg(F.bool_and(number).alias("numbers")), "upload_id", "left")
+
+    def wrong(name: str) -> Column:
+        """Why a column cannot be read, or null."""
+        n = F.size(F.filter(F.coalesce("header", F.array()), lambda h: h == name))
+        return F.when(n == 0, f"no column {name}").when(n > 1, f"several columns {name}")
+
+    def field(record: Column, name: str) -> Column:
+        return F.nullif(F.get(record["fields"], (F.array_position("header", name) - 1).cast("int")), F.lit(""))
+
+    reason = F.coalesce(*map(wrong, ("first_name", "last_name", "age")), F.when(~F.col("numbers"), "age is not a number everywhere"))
+    person = F.transform(
+        "records",
+        lambda r: F.struct(F.concat(field(r, "first_name"), F.lit(" "), field(r, "last_name")).alias("name"), field(r, "age").try_cast("double").alias("age")),
+    )
+    done = parsed.select("upload_id", reason.alias("reason"), F.when(reason.isNull(), F.filter(person, lambda p: p["age"] > 18)).alias("people"))
+    done.write.mode("overwrite").parquet(f"{out}/people")
+    done = spark.read.schema(done.schema).parquet(f"{out}/people")
+    done.where("reason IS NOT NULL").select("upload_id", "reason").write.mode("overwrite").parquet(f"{out}/failed")
+
+    people = done.where("reason IS NULL")
+    named = F.struct(F.col("p.name").alias("name"), F.upper("p.name").alias("name_upper"), F.col("p.age").alias("age"))
+    rows = people.select("upload_id", F.posexplode_outer("people").alias("at", "p")).select("upload_id", "at", named.alias("row"))
+    header = people.select("upload_id", F.lit(-1).alias("at"), F.lit("name,name_upper,age").alias("value"))
+    lines = header.unionByName(rows.where("at IS NOT NULL").select("upload_id", "at", F.to_csv("row", {"escape": '"'}).alias("value")))
+    lines.repartition("upload_id").sortWithinPartitions("upload_id", "at").select("upload_id", "value").write.mode("overwrite").partitionBy("upload_id").text(f"{out}/csv")
+    return rows.where("at IS NOT NULL").select("upload_id", "row.*")
+
+
+def run_sample_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sample request on every uploaded CSV file: full names of people over 18."""
+    return sample_request(_files(spark, base_dir), scratch_dir(spark, "sample-request"))

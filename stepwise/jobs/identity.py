@@ -111,8 +111,12 @@ def near_duplicates(people: DataFrame) -> DataFrame:
     other = keyed.withColumnRenamed("name", "other")
     # Both sides are the same large table: a sort-merge join spills if a key
     # is hot, where a broadcast would copy the whole table to every task.
-    close = keyed.hint("merge").join(other, ["city", "age", "key"]).select(*facts, "other").distinct()
+    close = keyed.hint("merge").join(other, ["city", "age", "key"]).where("name < other").select(*facts, "other").distinct()
     close = close.withColumn("distance", F.levenshtein("name", "other", 1)).where(F.col("distance") >= 0)
+    # Every two different names were compared once; equal names need no comparison.
+    turned = close.select(F.col("other").alias("name"), "age", "city", F.col("name").alias("other"), "distance")
+    equal = people.select(*facts).distinct().select(*facts, F.col("name").alias("other"), F.lit(0).alias("distance"))
+    close = close.unionByName(turned).unionByName(equal)
     a = people.withColumnRenamed("id", "id_a").join(close, facts)
     b = people.select(F.col("id").alias("id_b"), F.col("name").alias("other"), "age", "city")
     pairs = a.join(b, ["other", "age", "city"]).where(F.col("id_a") < F.col("id_b"))

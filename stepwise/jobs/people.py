@@ -25,6 +25,8 @@ from stepwise.functions.people import (
 )
 from stepwise.operators.skew import skew_split_join
 from stepwise.plans.pipeline import apply_steps
+from stepwise.operators.paging import write_pages
+from stepwise.session import scratch_dir
 from stepwise.sources.readers import read_source, read_table
 
 PEOPLE_COLUMNS = [
@@ -684,3 +686,19 @@ def sample_records(people: DataFrame, fraction: float = 0.01, seed: int = 17) ->
 def sample_people_per_upload(spark: SparkSession, base_dir: str) -> DataFrame:
     """A one-percent random sample of people rows, uniform across uploads."""
     return sample_records(_people(spark, base_dir))
+
+
+PAGE_ROWS = 1000
+
+PEOPLE_IN_PAGES_SQL = """
+SELECT position, CAST((position - 1) // 1000 + 1 AS BIGINT) AS page, upload_id, row_no, id, first_name, last_name
+FROM (SELECT *, row_number() OVER (ORDER BY last_name NULLS LAST, first_name NULLS LAST, id NULLS LAST, upload_id, row_no) AS position FROM people)
+"""
+
+
+def people_in_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All person records in order of name, in pages that can be fetched one by one."""
+    people = read_table(spark, base_dir, "people").select("upload_id", "row_no", "id", "first_name", "last_name")
+    order = [F.col(c).asc_nulls_last() for c in ("last_name", "first_name", "id", "upload_id", "row_no")]
+    pages = write_pages(people, order, PAGE_ROWS, scratch_dir(spark, "people-pages"))
+    return pages.select("position", "page", *people.columns)

@@ -332,3 +332,31 @@ GROUP BY 1
 def concurrent_runs_peak(spark: SparkSession, base_dir: str) -> DataFrame:
     """Peak number of simultaneously executing runs per day."""
     return concurrency_peaks(_events(spark, base_dir))
+
+
+#: The stages a run logs, in the order in which it passes them.
+STAGES = ["request", "lookup", "bind", "start", "open_source", "apply", "write", "publish", "finish", "error"]
+
+
+def stage_times(events: DataFrame) -> DataFrame:
+    """Milliseconds that led up to each stage of a run, one column per stage.
+
+    Stages that are not known share the column ``other``, so none is lost and
+    the columns stay the same whatever the log holds.
+    """
+    stage = F.when(F.col("stage").isin(STAGES), F.col("stage")).otherwise("other")
+    gaps = event_gaps(events).select("run_id", stage.alias("stage"), F.coalesce("gap_ms", F.lit(0)).alias("ms"))
+    return gaps.groupBy("run_id").pivot("stage", [*STAGES, "other"]).agg(F.sum("ms"))
+
+
+RUN_STAGE_TIMES_SQL = f"""
+WITH g AS ({RUN_EVENT_GAPS_SQL})
+SELECT run_id, {", ".join(f"CAST(sum(coalesce(gap_ms, 0)) FILTER (stage = '{s}') AS BIGINT) AS {s}" for s in STAGES)},
+       CAST(sum(coalesce(gap_ms, 0)) FILTER (stage NOT IN ({", ".join(f"'{s}'" for s in STAGES)})) AS BIGINT) AS other
+FROM g GROUP BY run_id
+"""
+
+
+def run_stage_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each run spends its time."""
+    return stage_times(_events(spark, base_dir))

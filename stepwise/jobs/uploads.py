@@ -249,3 +249,30 @@ FROM uploads u LEFT JOIN p USING (upload_id) LEFT JOIN d USING (upload_id) LEFT
 def upload_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality profile of every upload."""
     return quality_report(read_table(spark, base_dir, "people"), read_table(spark, base_dir, "uploads"))
+
+
+def subtotals(uploads: DataFrame) -> DataFrame:
+    """Files and bytes by owner, content type and day, with subtotals and a total.
+
+    ``level`` tells how many of the three columns a row is for, so an unknown
+    content type is not taken for a subtotal.  Uploads are summed up at the
+    finest level first, and only those sums enter the coarser ones.
+    """
+    by = ["owner", "content_type", "day"]
+    finest = uploads.withColumn("day", F.to_date("uploaded_at")).groupBy(*by).agg(F.count("*").alias("n"), F.sum("size_bytes").alias("bytes"))
+    left_out = F.length(F.replace(F.bin(F.grouping_id()), F.lit("0")))
+    levels = finest.rollup(*by).agg((3 - left_out).cast("int").alias("level"), F.sum("n").alias("n_files"), F.sum("bytes").alias("total_bytes"))
+    # A total over no uploads at all is no row.
+    return levels.where("n_files IS NOT NULL").select("level", *by, "n_files", "total_bytes")
+
+
+STORAGE_SUBTOTALS_SQL = """
+SELECT CAST(3 - bit_count(grouping(owner, content_type, day)) AS INTEGER) AS level, owner, content_type, day,
+       count(*) AS n_files, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+FROM (SELECT *, CAST(uploaded_at AS DATE) AS day FROM uploads) GROUP BY ROLLUP (owner, content_type, day) HAVING count(*) > 0
+"""
+
+
+def storage_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded bytes per owner, content type and day, with subtotals."""
+    return subtotals(read_table(spark, base_dir, "uploads"))

@@ -68,7 +68,7 @@ def split_records(files: DataFrame, content: str = "content") -> DataFrame:
     )
     return files.select("upload_id", fields.alias("rows")).select(
         "upload_id",
-        F.col("rows")[0].alias("header"),
+        F.get("rows", F.lit(0)).alias("header"),
         F.expr("transform(slice(rows, 2, greatest(size(rows) - 1, 0)), (f, i) -> named_struct('record_no', cast(i + 1 AS bigint), 'fields', f))").alias("records"),
     )
 

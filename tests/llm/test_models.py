@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -55,13 +57,48 @@ def test_documents_stay_when_no_language_is_given(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
 
 
-def test_a_word_sums_over_all_its_cuts():
-    pieces = [b"a", b"b", b"ab", b"ba"]
-    hashes = np.array([language.prefix_hashes(np.frombuffer(p, np.uint8)[None])[0, -1] for p in pieces])
+@pytest.mark.parametrize("word", [b"aba", b"ab" * 16, b"abbaab" * 90, b"b" * 5000 + b"ab" * 7])
+def test_a_word_sums_over_all_its_cuts(word):
+    chances = {b"a": (0.4, 0.1), b"b": (0.3, 0.2), b"ab": (0.2, 0.3), b"ba": (0.05, 0.3), b"ab" * 7: (0.05, 0.1)}
+    hashes = np.array([language.prefix_hashes(np.frombuffer(p, np.uint8)[None])[0, -1] for p in chances])
     order = np.argsort(hashes)
-    model = language.LanguageModel(["x"], hashes[order], np.array([[0.4], [0.3], [0.2], [0.1]])[order])
-    chance = model.forward(np.frombuffer(b"aba", np.uint8)[None])[0, 0]
-    assert chance == pytest.approx(0.4 * 0.3 * 0.4 + 0.2 * 0.4 + 0.4 * 0.1)
+    model = language.LanguageModel(["x", "y"], hashes[order], np.array(list(chances.values()))[order], [1, 2, 14])
+    part = [(Fraction(1), Fraction(1))]
+    for end in range(1, len(word) + 1):
+        cuts = [(part[end - len(p)], c) for p, c in chances.items() if len(p) <= end and word[end - len(p) : end] == p]
+        part.append(tuple(sum(before[k] * Fraction(str(c[k])) for before, c in cuts) for k in (0, 1)))
+    expected = [math.log(p.numerator) - math.log(p.denominator) for p in part[-1]]
+    found = model.log_chances(np.frombuffer(b"b" + word, np.uint8), np.array([0, 1]), np.array([1, 1 + len(word)]))
+    assert np.allclose(found, [[math.log(0.3), math.log(0.2)], expected], rtol=1e-12)
+
+
+def test_more_languages_than_one_can_count(spark, vocabulary):
+    rows = [(i, f"{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}" * 3, f"l{i:03}") for i in range(300)]
+    texts = spark.createDataFrame(rows, "n long, text string, lang string")
+    model = language.fit(texts, "text", "lang", "n", vocabulary)
+    found = texts.select("lang", language.identify_with(model)("text")["lang"].alias("found")).collect()
+    assert len(model.languages) == 300 and sum(r.lang == r.found for r in found) > 290
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    extra = "quality string, found string, cut int, doc string, label double, kept string"
+    columns = f"doc_id long, text string, lang string, source string, n_chars long, {extra}"
+    rows = [(i, sentence(i, 80), "xx", "web", 400, "q", "f", 7, "d", 0.5, "k") for i in range(40)]
+    rows += [(40, None, None, None, None, *["z", "z", 1, "z", 1.0, "z"]), (41, rows[3][1], None, "web", 1, *rows[0][5:]), (42, "", "xx", "web", 0, *rows[0][5:])]
+    docs = spark.createDataFrame(rows, columns)
+    spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.schema.simpleString() == docs.schema.simpleString(), name
+        kept[name] = {r.doc_id: r for r in out.collect()}
+        assert all((r.found, r.cut, r.doc) == ("f", 7, "d") for r in kept[name].values() if r.doc_id != 40), name
+        assert stage(spark, docs.limit(0), str(tmp_path)).collect() == []
+    assert set(kept["language"]) == {*range(40), 41} and kept["language"][41].lang == "xx"
+    assert set(kept["near_duplicates"]) == {*range(41), 42}
+    assert set(kept["repeated_passages"]) == {*range(41), 42}
+    pieces = corpus_pipeline.packed(spark, docs, "").collect()
+    assert {r.doc_id for r in pieces} == set(range(43))
 
 
 def labelled(spark, marks: list[str], every: int, n: int = 240):

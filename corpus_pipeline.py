@@ -5,11 +5,14 @@ returns the documents it keeps, with the columns of the ``documents`` table;
 the last returns the pieces of the packed sequences.  ``run`` writes the
 result of every stage as Parquet and hands it to the next, so a lost executor
 repeats no more than its part of one stage.
+
+Any further columns pass through, whatever their names; an empty table gives
+an empty result.  ``doc_id`` tells documents apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm import language, minhash, packing, quality, repeats
@@ -18,6 +21,11 @@ from stepwise.llm.tables import stored
 from stepwise.sources.readers import read_table
 
 
+def with_changes(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The documents held whole in the column ``doc``, with some columns changed and all types kept."""
+    return rows.select(*(changed.get(c, F.col(f"doc.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language; note the one found where none was given.
 
@@ -26,8 +34,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.fit(docs, "text", "lang", "doc_id", vocabulary())
     if not model.languages:
         return docs.where(F.trim(language.letters("text")) != "")
-    found = docs.withColumn("found", language.identify_with(model)("text")).where(F.col("found.lang") != "und")
-    return found.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), language.identify_with(model)("text")["lang"].alias("found")).where("found != 'und'")
+    return with_changes(found, docs, lang=F.coalesce("doc.lang", "found"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +52,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand in an earlier document; drop documents of which nothing is left."""
-    cut = repeats.repeated_passages(docs, "doc_id", "text").select("doc_id", F.col("kept").alias("cut_text"))
-    text = F.coalesce("cut_text", "text")
-    left = docs.join(cut, "doc_id", "left").where(F.coalesce(F.col("cut_text") != "", F.lit(True)))
-    return left.withColumn("n_chars", F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)).withColumn("text", text).select(docs.columns)
+    cut = repeats.repeated_passages(docs, "doc_id", "text").select("doc_id", F.col("kept").alias("cut"))
+    left = docs.select("doc_id", F.struct("*").alias("doc")).join(cut, "doc_id", "left").where("cut IS NULL OR cut != ''")
+    n_chars = F.when(F.col("cut").isNull(), F.col("doc.n_chars")).otherwise(F.length("cut"))
+    return with_changes(left, docs, text=F.coalesce("cut", "doc.text"), n_chars=n_chars)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ an empty result.  ``doc_id`` tells documents apart.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def with_changes(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFra
     return rows.select(*(changed.get(c, F.col(f"doc.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
+def free_disk(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of earlier stages.
+
+    Executors keep them until the driver's JVM has collected the finished
+    plans, which a small plan of its own would not bring about for long.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language; note the one found where none was given.
 
@@ -52,6 +64,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand in an earlier document; drop documents of which nothing is left."""
+    free_disk(spark)
     cut = repeats.repeated_passages(docs, "doc_id", "text").select("doc_id", F.col("kept").alias("cut"))
     left = docs.select("doc_id", F.struct("*").alias("doc")).join(cut, "doc_id", "left").where("cut IS NULL OR cut != ''")
     n_chars = F.when(F.col("cut").isNull(), F.col("doc.n_chars")).otherwise(F.length("cut"))
@@ -60,6 +73,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of up to 4096 tokens."""
+    free_disk(spark)
     return packing.pack(docs, "doc_id", "text", vocabulary(), end=2)
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.jobs.changes import versions_read
+from stepwise.jobs.run_log import run_states
+from stepwise.jobs.templates import bind_requests
 from stepwise.operators.intervals import overlap_join
+from stepwise.operators.skew import skew_split_join
 from stepwise.session import checkpoint_root
 from stepwise.sources.readers import read_table
 
@@ -112,3 +115,32 @@ def outdated(events: DataFrame, uploads: DataFrame) -> DataFrame:
 def stale_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published outputs that need a rerun, with how far away the change is."""
     return outdated(read_table(spark, base_dir, "run_events"), read_table(spark, base_dir, "uploads"))
+
+
+def repeated_work(runs: DataFrame, templates: DataFrame, events: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Succeeded runs that applied a template to the same file versions as a run that had ended before.
+
+    Each source counts with its bound path and the version that the run last
+    opened there; runs with a source they never opened, or whose version is not
+    known, are left out.  The original is the first of a work's runs to end.  It is
+    found by one grouped minimum, so that work repeated by very many runs does not
+    gather in one task.
+    """
+    sources = bind_requests(runs, templates).where("status = 'bound'").select("run_id", "template_id", F.size("source_paths").alias("n_sources"), F.explode_outer("source_paths").alias("dataset", "path"))
+    version = F.struct("version_at", "upload_id", "written_by")
+    last_read = versions_read(events, uploads).groupBy("run_id", "path").agg(F.max_by(version, "opened_at").alias("version"))
+    known = F.col("version.version_at").isNotNull()
+    inputs = F.array_sort(F.collect_list(F.when(known, F.struct("dataset", "path", "version"))))
+    read = sources.join(last_read, ["run_id", "path"], "left").groupBy("run_id", "template_id", "n_sources").agg(inputs.alias("inputs"))
+    work = F.to_json(F.struct("template_id", "inputs")).alias("work")
+    ended = run_states(events).where("outcome = 'succeeded'").select("run_id", "first_ts", "last_ts")
+    done = read.where(F.size("inputs") == F.col("n_sources")).select("run_id", work).join(ended, "run_id")
+    originals = done.groupBy("work").agg(F.min(F.struct("last_ts", "run_id")).alias("original"))
+    repeats = skew_split_join(done, originals, "work", "inner").where("run_id != original.run_id AND first_ts >= original.last_ts")
+    secs = (F.unix_micros(F.col("last_ts").cast("timestamp")) - F.unix_micros(F.col("first_ts").cast("timestamp"))) / 1e6
+    return repeats.select("run_id", F.col("original.run_id").alias("original_run_id"), secs.alias("secs"))
+
+
+def reusable_run_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs that could have taken the results of an earlier run, and the time they took."""
+    return repeated_work(*(read_table(spark, base_dir, name) for name in ("runs", "templates", "run_events", "uploads")))

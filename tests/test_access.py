@@ -1,5 +1,6 @@
 """Overlapping spans, file conflicts and outdated outputs against plain Python."""
 
+import json
 import random
 from datetime import datetime, timedelta
 
@@ -72,3 +73,46 @@ def test_outdated_outputs_follow_cycles_once(spark):
     found = access.outdated(spark.createDataFrame(events, EVENT), uploads)
     assert sorted(map(tuple, found.collect())) == [("a", 1, 1, 1), ("b", 2, 0, 2), ("c", 3, 0, 3), ("d", 3, 0, 3), ("e", 4, 0, 4), ("p", 7, 1, 1), ("q", 8, 0, 2)]
     assert access.outdated(spark.createDataFrame([], EVENT), uploads).collect() == []
+
+
+def test_repeated_work_equals_comparing_all_runs(spark):
+    """Made-up runs of two templates over a few files that are uploaded again and again."""
+    rng = random.Random(5)
+    names = {1: ["i"], 2: ["i", "j"], 3: []}
+    steps = [{"operation": "Filter", "input": "i", "condition": "true", "output": "o"}]
+    templates = [
+        (t, "t", json.dumps({"sources": [{"name": n} for n in sources], "sinks": [{"name": "o"}] if sources else [], "transformations": steps if sources else []}))
+        for t, sources in names.items()
+    ]
+    uploads = [(u, rng.choice("ab"), at(rng.randrange(20, 2000))) for u in range(8)]
+    runs, events, facts = [], [], {}
+    for run in range(150):
+        template, begin = rng.choice([1, 1, 2, 3]), rng.randrange(0, 3000)
+        paths = {n: rng.choice("ab") for n in names[template]}
+        runs.append((run, template, [(p, n) for n, p in paths.items()], [("out", "o")], at(begin)))
+        opened = {p: begin + rng.randrange(5) for p in paths.values() if rng.random() < 0.95}
+        end, stage = begin + rng.randrange(5, 60), rng.choice(["finish", "finish", "finish", "error"])
+        log = [(run, at(begin), "start", None), *((run, at(m), "open_source", p) for p, m in opened.items()), (run, at(end), stage, None)]
+        # A path opened a second time counts with its last opening; log rows may repeat.
+        if opened and rng.random() < 0.3:
+            p = min(opened)
+            opened[p] = end
+            log.append((run, at(end), "open_source", p))
+        events += [(r, t, s, d, None, t) for r, t, s, d in log + log[:1]]
+        read = {n: max(((t, u) for u, q, t in uploads if q == p and p in opened and t <= at(opened[p])), default=None) for n, p in paths.items()}
+        if stage == "finish" and None not in read.values():
+            facts[run] = ((template, tuple(paths.items()), tuple(read.items())), at(begin), at(end))
+    expected = set()
+    for run, (work, begin, end) in facts.items():
+        first_end, original = min((e, r) for r, (w, _, e) in facts.items() if w == work)
+        if run != original and begin >= first_end:
+            expected.add((run, original, (end - begin).total_seconds()))
+    file = "array<struct<path: string, dataset: string>>"
+    found = access.repeated_work(
+        spark.createDataFrame(runs, f"run_id long, template_id long, source_files {file}, sink_files {file}, requested_at timestamp_ntz"),
+        spark.createDataFrame(templates, "id long, name string, json_definition string"),
+        spark.createDataFrame(events, EVENT),
+        spark.createDataFrame(uploads, "upload_id long, path string, uploaded_at timestamp_ntz"),
+    ).collect()
+    assert len(found) == len(expected) > 20 and {tuple(r) for r in found} == expected
+    assert {facts[r.run_id][0][0] for r in found} == {1, 2, 3}

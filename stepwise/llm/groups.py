@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.jobs.identity import connected_components
+from stepwise.session import checkpoint_root
 
 #: Rows of whole groups that a task works on at once.
 AT_ONCE = 10_000
@@ -96,5 +97,6 @@ def forest(linked: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
 
 def joined(edges: DataFrame) -> DataFrame:
     """(id, label): the least id that each id of the edges (id, root) is connected with."""
-    members = edges.select("id", F.col("root").alias("key")).unionByName(edges.select(F.col("root").alias("id"), F.col("root").alias("key"))).distinct()
+    checkpoint_root(edges.sparkSession)
+    members = edges.select("id", F.col("root").alias("key")).unionByName(edges.select(F.col("root").alias("id"), F.col("root").alias("key"))).distinct().checkpoint()
     return connected_components(edges.sparkSession, members.select("id").distinct(), members)

@@ -111,6 +111,18 @@ def test_identity_clusters_equal_union_find(spark, base, people_rows):
     assert got == {i: (root, sizes[root]) for i, root in roots.items()}
 
 
+def test_a_long_chain_is_joined_in_few_rounds(spark):
+    chain = spark.range(0, 400).selectExpr("id", "explode(array(id, id + 1)) AS key").checkpoint()
+    alone = spark.range(1000, 1002)
+    spark.sparkContext.setJobGroup("chain", "components of a long chain")
+    try:
+        labels = identity.connected_components(spark, spark.range(0, 400).union(alone), chain)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.id: r.label for r in labels.collect()} == {i: 0 for i in range(400)} | {1000: 1000, 1001: 1001}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 400
+
+
 def lev1(a, b):
     if a == b:
         return 0

@@ -404,8 +404,12 @@ FROM lineitem GROUP BY 1
 
 
 def users_per_event_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact and approximate distinct users per event type."""
-    steps = [{"operation": "Reduce", "input": "ev", "group_by": ["event_type"], "aggregation": {"n_users": "count(DISTINCT user_id)", "n_users_est": "approx_count_distinct(user_id, 0.01)"}, "output": "u"}]
+    """Exact and approximate distinct users per event type.
+
+    Both count distinct values, so users are made distinct first and there is one
+    sketch per event type; otherwise Spark keeps a sketch for every user of it.
+    """
+    steps = [{"operation": "Reduce", "input": "ev", "group_by": ["event_type"], "aggregation": {"n_users": "count(DISTINCT user_id)", "n_users_est": "approx_count_distinct(DISTINCT user_id, 0.01)"}, "output": "u"}]
     return _run(steps, {"ev": _t(spark, base_dir, "events")}, "u")
 
 

@@ -3,11 +3,13 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from stepwise.jobs import people as pj
+from stepwise.jobs import warehouse
 from stepwise.operators.skew import skew_split_join
 from stepwise.sources.writers import write_table
 
@@ -57,3 +59,9 @@ def test_default_sink_stays_parallel(spark, tmp_path):
     write_table(df, "parquet", str(tmp_path / "out"))
     parts = [f for f in os.listdir(tmp_path / "out") if f.startswith("part-")]
     assert len(parts) == 4
+
+
+def test_distinct_counts_keep_no_sketch_for_each_user(spark, base):
+    text = plan(warehouse.users_per_event_type(spark, base))
+    by_user = re.findall(r"Keys \[2\]: \[event_type#\d+, user_id#\d+L?\]\nFunctions( \[\d+\])?: (.*)", text)
+    assert by_user and all("approx_count_distinct" not in functions for _, functions in by_user)

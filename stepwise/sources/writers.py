@@ -11,13 +11,15 @@ from stepwise.sources.readers import EXTENSION_FORMATS, TIMESTAMP_NTZ_FORMAT
 
 # CSV options that survive a round trip with CSV_READ_OPTIONS: a header line,
 # a null written as an unquoted empty field and an empty string as "",
-# doubled quotes, white space kept and microsecond timestamps.
+# doubled quotes, white space kept and microsecond timestamps.  Files end after
+# a number of rows, since one with line breaks in its fields is read by one task.
 CSV_WRITE_OPTIONS: dict[str, str] = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
+    "maxRecordsPerFile": "100000",
 }
 
 JSON_WRITE_OPTIONS: dict[str, str] = {
@@ -84,7 +86,7 @@ def export_single_file(
     The staging folder is removed afterwards.  Meant for small results such as
     reports; large tables should stay folders of part files.
     """
-    opts = dict(options or {})
+    opts = dict(options or {}) | {"maxRecordsPerFile": "0"}
     fmt = _writer_format(fmt, opts)
     if fmt == "csv":
         opts.setdefault("header", "true")

@@ -178,6 +178,16 @@ def test_awkward_csv_round_trip(spark, tmp_path):
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
 
 
+def test_csv_files_end_after_a_number_of_rows(spark, tmp_path):
+    df = spark.range(0, 250_000, 1, 1)
+    path = str(tmp_path / "long")
+    write_table(df, "csv", path, CSV_WRITE_OPTIONS)
+    back = read_source(spark, "csv", path, CSV_READ_OPTIONS, schema=df.schema)
+    assert len(back.inputFiles()) == 3 and back.distinct().count() == back.count() == 250_000
+    export_single_file(spark, df, "csv", f"{path}.csv", CSV_WRITE_OPTIONS)
+    assert read_source(spark, "csv", f"{path}.csv", CSV_READ_OPTIONS, schema=df.schema).count() == 250_000
+
+
 def test_single_file_export_replaces_and_cleans_up(spark, parcels, tmp_path):
     target = str(tmp_path / "report.csv")
     export_single_file(spark, parcels, "csv", target, CSV_WRITE_OPTIONS)

@@ -70,6 +70,9 @@ def infer_csv_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 NUMBERS = ["int", "bigint", "double"]
 
+# CSV files that one task writes, about.
+FILES_PER_TASK = 500
+
 
 def sample_request(files: DataFrame, out: str) -> DataFrame:
     """Full names of the adults in every CSV file, as one CSV file for each.
@@ -82,9 +85,13 @@ def sample_request(files: DataFrame, out: str) -> DataFrame:
     """
     spark = files.sparkSession
     files = files.select("upload_id", F.regexp_replace("content", f"^{BYTE_ORDER_MARK}", "").alias("content"))
-    ages = column_types(files).where("lower(column_name) = 'age'").groupBy("upload_id")
+    # Splitting the texts costs most, so it is done once.
+    texts = split_records(files)
+    texts.write.mode("overwrite").parquet(f"{out}/records")
+    texts = spark.read.schema(texts.schema).parquet(f"{out}/records")
+    ages = column_types(files, texts, "age").groupBy("upload_id")
     number = F.col("data_type").isin(NUMBERS) | F.col("data_type").startswith("decimal") | (F.col("n_values") == F.col("n_empty"))
-    parsed = split_records(files).withColumn("header", F.transform("header", F.lower)).join(ages.agg(F.bool_and(number).alias("numbers")), "upload_id", "left")
+    parsed = texts.withColumn("header", F.transform("header", F.lower)).join(ages.agg(F.bool_and(number).alias("numbers")), "upload_id", "left")
 
     def wrong(name: str) -> Column:
         """Why a column cannot be read, or null."""
@@ -109,7 +116,11 @@ def sample_request(files: DataFrame, out: str) -> DataFrame:
     rows = people.select("upload_id", F.posexplode_outer("people").alias("at", "p")).select("upload_id", "at", named.alias("row"))
     header = people.select("upload_id", F.lit(-1).alias("at"), F.lit("name,name_upper,age").alias("value"))
     lines = header.unionByName(rows.where("at IS NOT NULL").select("upload_id", "at", F.to_csv("row", {"escape": '"'}).alias("value")))
-    lines.repartition("upload_id").sortWithinPartitions("upload_id", "at").select("upload_id", "value").write.mode("overwrite").partitionBy("upload_id").text(f"{out}/csv")
+    # The work is in the number of files, not in their size: each task writes about
+    # FILES_PER_TASK and also moves them to their place.
+    tasks = people.count() // FILES_PER_TASK + 1
+    spread = lines.repartition(tasks, "upload_id").sortWithinPartitions("upload_id", "at").select("upload_id", "value")
+    spread.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("upload_id").text(f"{out}/csv")
     return rows.where("at IS NOT NULL").select("upload_id", "row.*")
 
 

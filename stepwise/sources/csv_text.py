@@ -75,7 +75,12 @@ def split_records(files: DataFrame, content: str = "content") -> DataFrame:
 
 def record_rows(files: DataFrame) -> DataFrame:
     """``upload_id, header, record_no, fields``: one row per data record."""
-    return split_records(files).where(F.col("header").isNotNull()).select(
+    return exploded_records(split_records(files))
+
+
+def exploded_records(parsed: DataFrame) -> DataFrame:
+    """The rows of ``record_rows`` from files that ``split_records`` has split."""
+    return parsed.where(F.col("header").isNotNull()).select(
         "upload_id", "header", F.explode("records").alias("r")
     ).select("upload_id", "header", "r.record_no", "r.fields")
 
@@ -160,7 +165,7 @@ def person_records(files: DataFrame, parsed: DataFrame | None = None) -> tuple[D
     return typed, bad
 
 
-def column_types(files: DataFrame) -> DataFrame:
+def column_types(files: DataFrame, parsed: DataFrame | None = None, column: str | None = None) -> DataFrame:
     """Inferred type of every column of every file, from all its values.
 
     One row per (upload_id, position): the header name and the narrowest of
@@ -168,13 +173,18 @@ def column_types(files: DataFrame) -> DataFrame:
     every non-empty value of the column, as Spark's CSV schema inference
     would choose; ``n_values`` and ``n_empty`` count the column's cells.  The
     per-column decision is an aggregate over exploded cells, so it spreads
-    over tasks instead of reading each file again.
+    over tasks instead of reading each file again.  ``parsed`` may pass in
+    ``split_records(files)`` already computed; ``column`` names, in lower case,
+    the only column to report.
     """
-    cells = record_rows(files).select(
+    parsed = split_records(files) if parsed is None else parsed
+    cells = exploded_records(parsed).select(
         "upload_id",
         "header",
         F.posexplode("fields").alias("pos", "value"),
     ).where(F.col("pos") < F.size("header"))
+    if column is not None:
+        cells = cells.where(F.lower(F.get("header", F.col("pos"))) == column)
     v = F.col("value")
     nonempty = v != ""
     kind = (
@@ -209,9 +219,11 @@ def column_types(files: DataFrame) -> DataFrame:
         "n_empty",
     )
     # Every header column is reported; a file with no records gives strings.
-    headers = split_records(files).where(F.col("header").isNotNull()).select(
+    headers = parsed.where(F.col("header").isNotNull()).select(
         "upload_id", F.posexplode("header").alias("pos", "column_name")
     )
+    if column is not None:
+        headers = headers.where(F.lower("column_name") == column)
     zero = F.lit(0).cast("bigint")
     return headers.join(typed, ["upload_id", "pos"], "left").select(
         "upload_id",

@@ -39,6 +39,16 @@ def test_record_changes_count_copies(spark):
     )
 
 
+def test_sample_request_spreads_its_files_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_uploads, "FILES_PER_TASK", 2, raising=False)
+    # Made-up people, one in each file.
+    files = [(i, f"first_name,last_name,age\nAda,Test{i},{30 + i}\n") for i in range(12)]
+    found = csv_uploads.sample_request(spark.createDataFrame(files, FILE), str(tmp_path)).collect()
+    assert sorted((r.upload_id, r.name, r.age) for r in found) == [(i, f"Ada Test{i}", 30.0 + i) for i in range(12)]
+    parts = [p.name for p in tmp_path.glob("csv/upload_id=*/part-*")]
+    assert len(parts) == 12 and len({p.split("-")[1] for p in parts}) > 1
+
+
 def test_sample_request_fails_file_by_file(spark, tmp_path):
     files = [
         (1, '﻿First_Name,last_name,AGE,x\nAda,"Lo, ve",36,1\nAda,"Lo, ve",36,1\nYoung,One,18,1\n,Solo,40.5,1\nNo,Age,,1\n'),

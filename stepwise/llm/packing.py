@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,30 +35,27 @@ from stepwise.llm.text import mixed
 
 #: Documents that share an index, and tokens at which it is closed earlier.
 SHARD_DOCUMENTS, SHARD_TOKENS = 4000, 1 << 22
+#: Indexes that a task makes, one after the other.
+SHARDS = 2
 #: Documents from which the order by content is learned, and about how many of them no cut parts.
 SAMPLE, LEAF = 20_000, 4
 #: Random directions on which the weights of a document are summed up.
 DIRECTIONS = 64
 #: Tokens worked on at once, unless one document has more.
 AT_ONCE = 1 << 20
+#: Share of an index's documents that are not used up, below which the others are taken out.
+SHRINK = 0.75
+#: Neighbours that are put in order first; the others only if a window has room for them.
+NEAREST = 32
 #: BM25's saturation and length constants.
 K1, B = 1.2, 0.75
 
 
-def to_bytes(ids: np.ndarray) -> bytes:
-    """Ids as bytes, all lowest ones first, so that the zeros of the highest compress well."""
-    return ids.view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def from_bytes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-
-
-def portions(column: pa.Array) -> Iterator[list[np.ndarray]]:
+def portions(column: pa.Array, id_bytes: int) -> Iterator[list[np.ndarray]]:
     """The ids of a column's documents, some at a time."""
     some, tokens = [], 0
     for value in column:
-        some.append(from_bytes(value.as_py()))
+        some.append(np.frombuffer(value.as_py(), f"u{id_bytes}"))
         tokens += len(some[-1])
         if tokens >= AT_ONCE:
             yield some
@@ -167,9 +165,10 @@ class Index:
 
     def __init__(self, documents: list[Document], vocabulary: int, weights: Weights | None = None):
         n, sizes = len(documents), np.array([len(d.ids) for d in documents])
-        pairs = np.concatenate([d.ids.astype(np.int64) * n + i for i, d in enumerate(documents)])
+        told = weights.rarity > 0 if weights else np.ones(vocabulary, bool)
+        pairs = np.concatenate([d.ids[told[d.ids]].astype(np.int64) * n + i for i, d in enumerate(documents)])
         pairs.sort()
-        first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
         uses, pairs = np.diff(np.r_[first, len(pairs)]), pairs[first]
         token, self.document = pairs // n, pairs % n
         self.begin = np.searchsorted(token, np.arange(vocabulary + 1))
@@ -177,33 +176,50 @@ class Index:
         self.rarity = weights.rarity
         self.weight = weights.of(token, uses, sizes[self.document])
 
-    def neighbours(self, document: Document, n: int) -> np.ndarray:
-        """All documents of the shard, the most similar first."""
+    def neighbours(self, document: Document, n: int) -> Iterator[int]:
+        """All n documents of the index, the most similar first."""
         asked = np.unique(document.ids)
         asked = asked[self.rarity[asked] > 0]
-        begin, size = self.begin[asked], self.begin[asked + 1] - self.begin[asked]
-        at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.argsort(-np.bincount(self.document[at], self.weight[at], n), kind="stable")
+        spans = [slice(a, b) for a, b in zip(self.begin[asked].tolist(), self.begin[asked + 1].tolist(), strict=True)] or [slice(0)]
+        found, weight = (np.concatenate([x[span] for span in spans]) for x in (self.document, self.weight))
+        far = -np.bincount(found, weight, n)
+        near = np.flatnonzero(far <= np.partition(far, NEAREST)[NEAREST]) if n > NEAREST else np.arange(n)
+        yield from near[np.argsort(far[near], kind="stable")]
+        if len(near) < n:
+            yield from np.argsort(far, kind="stable")[len(near) :]
+
+    def keep(self, kept: np.ndarray) -> None:
+        """Forget the other documents; those kept are numbered anew, in the same order."""
+        number, mine = np.cumsum(kept) - 1, kept[self.document]
+        self.begin = np.r_[0, np.cumsum(mine)][self.begin]
+        self.document, self.weight = number[self.document[mine]], self.weight[mine]
 
 
 def full_windows(documents: list[Document], window: int, weights: Weights) -> Iterator[list[tuple[Document, int, int]]]:
     """Take full windows from the documents, as lists of (document, start, length)."""
 
     def take(d: Document, most: int) -> tuple[Document, int, int]:
+        nonlocal unused
         piece = (d, d.used, min(d.left, most))
         d.used += piece[2]
+        unused -= not d.left
         return piece
 
-    left, index = sum(d.left for d in documents), None
+    left, index, indexed, unused = sum(d.left for d in documents), None, documents, len(documents)
     for seed in documents:
         while seed.left and left >= window:
             pieces, room = [take(seed, window)], window
             room -= pieces[0][2]
             if room:
                 index = index or Index(documents, len(weights.rarity), weights)
-                for i in index.neighbours(seed, len(documents)):
-                    if documents[i].left:
-                        pieces.append(take(documents[i], room))
+                if unused < SHRINK * len(indexed):
+                    kept = np.array([d.left > 0 for d in indexed])
+                    index.keep(kept)
+                    indexed = [d for d, k in zip(indexed, kept, strict=True) if k]
+                    unused = len(indexed)
+                for i in index.neighbours(seed, len(indexed)):
+                    if indexed[i].left:
+                        pieces.append(take(indexed[i], room))
                         room -= pieces[-1][2]
                         if not room:
                             break
@@ -228,18 +244,17 @@ def last_windows(documents: list[Document], window: int) -> Iterator[list[tuple[
                 pieces = []
 
 
-def encoded(documents: DataFrame, key: str, text: str, vocabulary: str, end: int) -> DataFrame:
-    """(key, row, ids): each document's ids with the end token, as bytes, under a number of its own."""
-    spec = read_spec(vocabulary)
+def encoded(documents: DataFrame, key: str, text: str, spec: str, end: int, id_bytes: int) -> DataFrame:
+    """(key, row, ids): each document's ids with the end token, of ``id_bytes`` each, under a number of its own."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last, row = encoder(spec), np.uint32(end).tobytes(), TaskContext.get().partitionId() << 33
+        encode, last, row = encoder(spec), np.uint32(end), TaskContext.get().partitionId() << 33
         for batch in batches:
             ids, begin, size = [], 0, 0
-            for i, value in enumerate(batch.column(1), 1):
-                ids.append(to_bytes(np.frombuffer(encode.encode(value.as_py() or "") + last, np.uint32)))
+            for i, found in enumerate(encode.encode_all(batch.column(1)), 1):
+                ids.append(np.append(found, last).astype(f"u{id_bytes}").tobytes())
                 size += len(ids[-1])
-                if size >= 4 * AT_ONCE or i == len(batch):
+                if size >= id_bytes * AT_ONCE or i == len(batch):
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(ids)), pa.array(range(row, row + len(ids))), pa.array(ids, pa.binary())], [key, "row", "ids"])
                     row, begin, ids, size = row + len(ids), i, [], 0
             pa.default_memory_pool().release_unused()
@@ -247,14 +262,14 @@ def encoded(documents: DataFrame, key: str, text: str, vocabulary: str, end: int
     return documents.select(key, text).mapInArrow(encode, f"`{key}` {documents.schema[key].dataType.simpleString()}, row long, ids binary")
 
 
-def table_weights(ids: DataFrame) -> tuple[Weights, int]:
+def table_weights(ids: DataFrame, id_bytes: int) -> tuple[Weights, int]:
     """BM25 weights by the counts of all documents, and the number of documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_words()
         spread = np.zeros(0, np.int64)
         for batch in batches:
-            for some in portions(batch.column(0)):
+            for some in portions(batch.column(0), id_bytes):
                 more = np.bincount(uses_of(some)[1])
                 spread = np.pad(spread, (0, max(0, len(more) - len(spread))))
                 spread[: len(more)] += more
@@ -265,30 +280,38 @@ def table_weights(ids: DataFrame) -> tuple[Weights, int]:
     found = ids.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     spread = np.zeros(int(found["token"].max()) + 1 if n else 1)
     spread[found["token"]] = found["n"]
-    return Weights.counted(spread, n, (size or 0) / 4 / max(n, 1)), n
+    return Weights.counted(spread, n, (size or 0) / id_bytes / max(n, 1)), n
+
 
+def by_content(ids: DataFrame, weights: Weights, n: int, id_bytes: int) -> DataFrame:
+    """The documents sorted by content over all tasks; equal ones may be dealt to several tasks.
 
-def by_content(ids: DataFrame, weights: Weights, n: int) -> DataFrame:
-    """The documents sorted by content over all tasks; equal ones may be dealt to several tasks."""
+    The sample from which the order is learned also tells where a task's part ends.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in portions(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in weights.sketches(some)], pa.binary())], ["sketch"])
+            x = [x.tobytes() for some in portions(batch.column("ids"), id_bytes) for x in weights.sketches(some)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), batch.column("row")], ["sketch", "row"])
 
     few = ids.where(F.pmod(F.xxhash64(F.lit("order"), "row"), F.lit(1 << 30)) < min(1.0, SAMPLE / max(n, 1)) * (1 << 30))
-    found = few.select("ids").mapInArrow(sketch, "sketch binary").collect()
-    order = Order.learned(np.frombuffer(b"".join(sorted(bytes(r[0]) for r in found)), np.float32).reshape(-1, DIRECTIONS))
+    found = sorted((bytes(r.sketch), r.row) for r in few.select("row", "ids").mapInArrow(sketch, "sketch binary, row long").collect())
+    sample = np.frombuffer(b"".join(x for x, _ in found), np.float32).reshape(-1, DIRECTIONS)
+    order = Order.learned(sample)
+    places = sorted(zip(*(x.tolist() for x in order.places(sample)), (row for _, row in found), strict=True))
+    tasks = max(1, round(n * max(1 / SHARD_DOCUMENTS, weights.length / SHARD_TOKENS) / SHARDS))
+    ends = [places[len(places) * i // tasks] for i in range(1, tasks)] if places else []
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = [weights.sketches(some) for some in portions(batch.column("ids"))]
+            x = [weights.sketches(some) for some in portions(batch.column("ids"), id_bytes)]
             leaf, side = order.places(np.concatenate(x) if x else np.zeros((0, DIRECTIONS), np.float32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf), pa.array(side)], [*batch.schema.names, "leaf", "side"])
+            task = [bisect_right(ends, at) for at in zip(leaf.tolist(), side.tolist(), batch.column("row").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf), pa.array(side), pa.array(task, pa.int32())], [*batch.schema.names, "leaf", "side", "task"])
 
     key = ids.schema[0]
-    placed = ids.mapInArrow(place, f"`{key.name}` {key.dataType.simpleString()}, row long, ids binary, leaf long, side long")
-    return placed.repartitionByRange("leaf", "side", "row").sortWithinPartitions("leaf", "side", "row")
+    placed = ids.mapInArrow(place, f"`{key.name}` {key.dataType.simpleString()}, row long, ids binary, leaf long, side long, task int")
+    return placed.repartitionById(tasks, "task").sortWithinPartitions("leaf", "side", "row")
 
 
 def pack(documents: DataFrame, key: str, text: str, vocabulary: str, end: int, window: int = 4096, with_ids: bool = False) -> DataFrame:
@@ -301,8 +324,10 @@ def pack(documents: DataFrame, key: str, text: str, vocabulary: str, end: int, w
     kind = documents.schema[key].dataType.simpleString()
     columns = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = f"`{key}` {kind}, " + ", ".join(f"{c} long" for c in columns) + (", ids array<int>" if with_ids else "")
-    ids = stored(encoded(documents, key, text, vocabulary, end).toDF("key", "row", "ids"), "token-ids")
-    weights, n = table_weights(ids)
+    spec = read_spec(vocabulary)
+    id_bytes = 2 if max(end, encoder(spec).largest) < 1 << 16 else 4
+    ids = stored(encoded(documents, key, text, spec, end, id_bytes).toDF("key", "row", "ids"), "token-ids")
+    weights, n = table_weights(ids, id_bytes)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_words()
@@ -327,7 +352,7 @@ def pack(documents: DataFrame, key: str, text: str, vocabulary: str, end: int, w
         for batch in batches:
             keys = batch.schema.field(0).type
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                shard.append(Document(name, from_bytes(value.as_py())))
+                shard.append(Document(name, np.frombuffer(value.as_py(), f"u{id_bytes}").astype(np.uint32)))
                 tokens += len(shard[-1].ids)
                 if len(shard) >= SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
                     yield from rows(full_windows(shard, window, weights), keys)
@@ -337,4 +362,4 @@ def pack(documents: DataFrame, key: str, text: str, vocabulary: str, end: int, w
         yield from rows(last_windows(shard, window), keys)
         pa.default_memory_pool().release_unused()
 
-    return by_content(ids, weights, n).select("key", "ids").mapInArrow(packed, schema)
+    return by_content(ids, weights, n, id_bytes).select("key", "ids").mapInArrow(packed, schema)

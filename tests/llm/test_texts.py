@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -32,6 +33,19 @@ def test_encoding_and_decoding_equal_the_library(spark, vocabulary):
     assert {r.id: r.back for r in rows} == {i: library.decode(x, skip_special_tokens=False) for i, x in expected.items()}
 
 
+@pytest.mark.parametrize("size", [1 << 25, 100])
+def test_many_texts_encoded_at_once_equal_the_library(vocabulary, monkeypatch, size):
+    """Made-up words of up to 70 bytes, most of them new, between odd texts."""
+    monkeypatch.setattr(bpe, "BYTES", size)
+    r = random.Random(5)
+    new = [" ".join("".join(r.choices("aeinrst'4-ßÉΣ", k=r.randint(1, 40))) for _ in range(30)) for _ in range(40)]
+    values = [*texts(), *new, "e\u0301 \u0301e \x1c\u3000a\u00a0b"]
+    encoder = bpe.WordEncoder(bpe.read_spec(vocabulary))
+    monkeypatch.setattr(encoder, "encode_word", None)  # no word may be encoded by itself
+    found = [x.tolist() for x in encoder.encode_all(pa.array([v for v in values if "<|" not in (v or "")]))]
+    assert found == [x for x, v in zip(ids_of(vocabulary, values).values(), values, strict=True) if "<|" not in (v or "")]
+
+
 def test_null_ids_decode_to_an_empty_text(spark, vocabulary):
     rows = spark.createDataFrame([(1, None), (2, [1, None, -5, 10**6])], "id int, ids array<int>")
     assert [r[0] for r in rows.orderBy("id").select(bpe.decode_with(vocabulary)("ids")).collect()] == ["", '"']
@@ -61,6 +75,17 @@ def test_a_window_is_filled_with_the_most_similar_documents():
     assert list(packing.Index(docs, 10).neighbours(docs[0], 5))[:2] == [0, 2]
 
 
+def test_documents_taken_out_of_an_index_leave_the_order_of_the_others():
+    import numpy as np
+
+    r = np.random.default_rng(3)
+    docs = [packing.Document(i, r.integers(0, 300, r.integers(5, 60)).astype(np.uint32)) for i in range(90)]
+    index, kept = packing.Index(docs, 300), np.arange(90) % 3 > 0
+    before = [i for i in index.neighbours(docs[1], 90) if kept[i]]
+    index.keep(kept)
+    assert [np.flatnonzero(kept)[i] for i in index.neighbours(docs[1], 60)] == before
+
+
 def test_repeats_equal_a_search_through_all_windows(spark):
     found = {r.id: (r.removed, r.kept) for r in repeats.repeated_passages(table(spark), "id", "text", 20).collect()}
     seen, expected = set(), {}

@@ -66,8 +66,12 @@ def portions(column: pa.Array, id_bytes: int) -> Iterator[list[np.ndarray]]:
 
 def uses_of(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(documents, tokens, counts) of the different tokens of each document, in order."""
-    tokens, document = np.concatenate([np.sort(x) for x in ids]), np.repeat(np.arange(len(ids)), [len(x) for x in ids])
-    first = np.flatnonzero(np.r_[True, (tokens[1:] != tokens[:-1]) | (document[1:] != document[:-1])])
+    tokens = np.concatenate([np.sort(x) for x in ids])
+    document = np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) for x in ids])
+    new = np.ones(len(tokens), bool)
+    np.not_equal(tokens[1:], tokens[:-1], out=new[1:])
+    new[np.cumsum([0, *map(len, ids[:-1])])] = True
+    first = np.flatnonzero(new)
     return document[first], tokens[first], np.diff(np.r_[first, len(tokens)])
 
 
